@@ -18,12 +18,21 @@ from ledgerlens.tables import checkpoint_root
 
 
 def with_position(df: DataFrame, order: list[Column], name: str = "position",
-                  partitions: int | None = None) -> DataFrame:
+                  partitions: int | None = None, partition_by: list[str] | None = None) -> DataFrame:
     """``df`` plus ``name``: 1 for the first row in ``order``, counting up without gaps.
 
     ``order`` must be a total order over the rows (for reports, the sort
     measure followed by the report's key) so that positions are reproducible.
+    With ``partition_by``, positions restart at 1 within each group: the rows
+    are ranked globally by group then ``order``, and each group's first
+    global position is subtracted.
     """
+    if partition_by:
+        keys = [F.col(c).asc() for c in partition_by]
+        ranked = with_position(df, [*keys, *order], name="_global", partitions=partitions)
+        firsts = ranked.groupBy(*partition_by).agg(F.min("_global").alias("_first"))
+        return ranked.join(firsts, partition_by).select(
+            (F.col("_global") - F.col("_first") + 1).cast("int").alias(name), *df.columns)
     spark = df.sparkSession
     checkpoint_root(spark)
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))

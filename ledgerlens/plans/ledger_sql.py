@@ -1,7 +1,7 @@
 """Reference SQL (DuckDB) for the queries over ``ledger_lines``."""
 
 from ledgerlens.plans.sql_fragments import (
-    LEDGER_RECORDS, LEDGER_TYPED, NORMALIZED_OF, hourly_series_of, institution_ranking_of,
+    LEDGER_RECORDS, LEDGER_TYPED, NORMALIZED_OF, hourly_series_of, institution_ranking_of, kpi_of,
     master_of, monthly_series_of, rejected_of, valid_of,
 )
 
@@ -50,3 +50,5 @@ FROM (SELECT file_id, line_no, file_name, modified_at,
 
 LEDGER_MASTER_SQL = LEDGER_MASTER
 
+
+LEDGER_KPI_SUMMARY_SQL = kpi_of(LEDGER_MASTER)

@@ -53,3 +53,10 @@ RANKING_LABELS_SQL = f"""
 SELECT position, institution, total_amount, {currency_of('total_amount')} AS total_label
 FROM ({INSTITUTION_RANKING_SQL})
 """
+
+WRITE_SNAPSHOTS_SQL = f"""
+SELECT 'kpis' AS report, CAST(COUNT(*) AS BIGINT) AS data_rows FROM ({KPI_SUMMARY_SQL})
+UNION ALL SELECT 'month', CAST(COUNT(*) AS BIGINT) FROM ({MONTHLY_SUMMARY_SQL})
+UNION ALL SELECT 'institution', CAST(COUNT(*) AS BIGINT) FROM ({INSTITUTION_TOTALS_SQL})
+UNION ALL SELECT 'hour', CAST(COUNT(*) AS BIGINT) FROM ({HOURLY_DISTRIBUTION_SQL})
+"""

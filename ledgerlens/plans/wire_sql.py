@@ -34,3 +34,5 @@ WIRE_HOURLY_SERIES_SQL = hourly_series_of(FEED_MASTER)
 REJECTED_WIRE_LINES_SQL = f"SELECT seq, value, reason FROM ({rejected_of(FEED_TYPED)})"
 
 WIRE_MASTER_SQL = FEED_MASTER
+
+FEED_GROUP_COUNT_SQL = f"SELECT COUNT(*) AS group_count FROM ({FEED_MASTER})"
