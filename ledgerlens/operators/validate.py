@@ -21,6 +21,29 @@ def rejection_reason() -> Column:
             .when(bad_date, F.lit("date")))
 
 
+def _keep_where(typed: DataFrame, condition: Column, extra: dict[str, Column] | None = None) -> DataFrame:
+    """Rows of ``typed`` meeting ``condition``, decided where the row is built.
+
+    A plain filter on parsed fields is pushed below the parsing projection,
+    and the optimizer then inlines the parsers into the predicate, running
+    them again for every conjunct.  Emitting each row through ``inline`` of a
+    one-element array (or of null, which emits nothing) keeps the decision
+    on the already parsed values: each line is parsed exactly once.
+    """
+    cols = [F.col(c) for c in typed.columns] + [v.alias(k) for k, v in (extra or {}).items()]
+    return typed.select(F.inline(F.when(condition, F.array(F.struct(*cols)))))
+
+
+def keep_valid(typed: DataFrame) -> DataFrame:
+    """Parsed rows with an amount and a date, each line parsed once."""
+    return _keep_where(typed, is_valid())
+
+
+def keep_rejected(typed: DataFrame) -> DataFrame:
+    """Parsed rows missing an amount or a date, with their ``reason``."""
+    return _keep_where(typed, ~is_valid(), {"reason": rejection_reason()})
+
+
 def filter_valid(typed: DataFrame) -> DataFrame:
     """Typed rows with an amount and a date, plus their ``month`` key."""
     return typed.where(is_valid()).withColumn("month", month_key(F.col("txn_date")))

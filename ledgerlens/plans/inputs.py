@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from ledgerlens.operators.master import TXN_COLUMNS
 from ledgerlens.operators.parse import typed_fields
-from ledgerlens.operators.validate import filter_valid, is_valid
+from ledgerlens.operators.validate import filter_valid, keep_valid
 from ledgerlens.sources.ledger import ledger_records
 from ledgerlens.sources.wire import split_feed_lines
 from ledgerlens.tables import load_table
@@ -14,7 +14,7 @@ TYPED_COLUMNS = ["txn_id", "amount", "txn_date", "hour", "institution", "txn_typ
 
 
 def typed_records(spark: SparkSession, base_dir: str) -> DataFrame:
-    return load_table(spark, base_dir, "txn_records").select(*TYPED_COLUMNS)
+    return load_table(spark, base_dir, "txn_records", TYPED_COLUMNS)
 
 
 def typed_valid(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -23,25 +23,28 @@ def typed_valid(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def feed_typed(spark: SparkSession, base_dir: str, keep: tuple[str, ...] = ()) -> DataFrame:
-    """Every feed line typed: ``seq, <keep>`` plus transaction columns, nulls where unreadable."""
-    feed = load_table(spark, base_dir, "wire_feed").select("seq", "value")
-    keep = ("seq", *keep)
+    """Every feed line typed: ``<keep>`` plus transaction columns, nulls where unreadable.
+
+    Only ``value`` and the ``keep`` columns are read, and they are chosen
+    before the scan is spread, so nothing else travels.
+    """
+    feed = load_table(spark, base_dir, "wire_feed", list(dict.fromkeys(["value", *keep])), parse_heavy=True)
     return typed_fields(split_feed_lines(feed, keep=keep), keep=keep, brazilian_amounts=False)
 
 
-def feed_valid(spark: SparkSession, base_dir: str) -> DataFrame:
-    return feed_typed(spark, base_dir).where(is_valid())
+def feed_valid(spark: SparkSession, base_dir: str, keep: tuple[str, ...] = ()) -> DataFrame:
+    return keep_valid(feed_typed(spark, base_dir, keep=keep))
 
 
 def ledger_typed(spark: SparkSession, base_dir: str, keep: tuple[str, ...] = ()) -> DataFrame:
     """Every statement record typed: ``file_id, line_no, <keep>`` plus transaction columns."""
-    lines = load_table(spark, base_dir, "ledger_lines")
+    lines = load_table(spark, base_dir, "ledger_lines", ["file_id", "line_no", "line", *keep], parse_heavy=True)
     records = ledger_records(lines, keep=keep)
     return typed_fields(records, keep=("file_id", "line_no", *keep), brazilian_amounts=True)
 
 
 def ledger_valid(spark: SparkSession, base_dir: str) -> DataFrame:
-    return ledger_typed(spark, base_dir).where(is_valid())
+    return keep_valid(ledger_typed(spark, base_dir))
 
 
 def all_sources_valid(spark: SparkSession, base_dir: str) -> DataFrame:

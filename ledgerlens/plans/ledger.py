@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from ledgerlens.operators import reports
 from ledgerlens.operators.master import master_aggregate
 from ledgerlens.operators.ordering import with_position
-from ledgerlens.operators.validate import is_valid, rejection_reason
+from ledgerlens.operators.validate import keep_rejected
 from ledgerlens.plans.inputs import ledger_typed, ledger_valid
 from ledgerlens.sinks import append_table, write_table
 from ledgerlens.sources.ledger import encode_wire, ledger_records, normalized_amounts
@@ -18,7 +18,8 @@ TYPED_LAYOUT = ["file_id", "line_no", "txn_id", "amount", "txn_date", "hour", "i
 
 
 def _records(spark: SparkSession, base_dir: str, keep: tuple[str, ...] = ()):
-    return ledger_records(load_table(spark, base_dir, "ledger_lines"), keep=keep)
+    return ledger_records(load_table(spark, base_dir, "ledger_lines", ["file_id", "line_no", "line", *keep],
+                                     parse_heavy=True), keep=keep)
 
 
 def statement_records(spark, base_dir):
@@ -66,9 +67,8 @@ def statement_hourly_series(spark, base_dir):
 
 def rejected_statement_rows(spark, base_dir):
     """Records parsing drops, with origin, stored text and reason."""
-    typed = ledger_typed(spark, base_dir, keep=("line",))
-    return (typed.select("file_id", "line_no", "line", rejection_reason().alias("reason"))
-            .where(F.col("reason").isNotNull()))
+    rejected = keep_rejected(ledger_typed(spark, base_dir, keep=("line",)))
+    return rejected.select("file_id", "line_no", "line", "reason")
 
 
 def quarantine_statement_rows(spark, base_dir):

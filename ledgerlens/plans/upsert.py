@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlens.operators.validate import is_valid
+from ledgerlens.operators.validate import keep_valid
 from ledgerlens.plans.inputs import ledger_typed
 from ledgerlens.sources import master_table
 from ledgerlens.tables import load_table, scratch_dir
@@ -13,7 +13,7 @@ from ledgerlens.tables import load_table, scratch_dir
 
 def merge_landed_files(spark: SparkSession, base_dir: str, table_dir: str, since=None, until=None) -> int | None:
     """Merge statement files modified in ``[since, until)`` into the master table."""
-    files = load_table(spark, base_dir, "ledger_lines").select("file_id", "modified_at")
+    files = load_table(spark, base_dir, "ledger_lines", ["file_id", "modified_at"])
     typed = ledger_typed(spark, base_dir, keep=("modified_at",))
     window = F.lit(True)
     if since is not None:
@@ -21,7 +21,7 @@ def merge_landed_files(spark: SparkSession, base_dir: str, table_dir: str, since
     if until is not None:
         window = window & (F.col("modified_at") < F.lit(until))
     return master_table.merge_files(spark, table_dir, files.where(window).select("file_id"),
-                                    typed.where(window & is_valid()))
+                                    keep_valid(typed.where(window)))
 
 
 def incremental_master(spark: SparkSession, base_dir: str, table_dir: str | None = None) -> DataFrame:
@@ -32,7 +32,7 @@ def incremental_master(spark: SparkSession, base_dir: str, table_dir: str | None
     merge of the same files changes nothing.
     """
     table = table_dir or scratch_dir(spark, "master-table")
-    files = load_table(spark, base_dir, "ledger_lines").select("modified_at")
+    files = load_table(spark, base_dir, "ledger_lines", ["modified_at"])
     cutoff = files.agg(F.percentile_approx("modified_at", 0.5).alias("c")).first()["c"]
     merge_landed_files(spark, base_dir, table, until=cutoff)
     merge_landed_files(spark, base_dir, table, since=cutoff)

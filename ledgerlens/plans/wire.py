@@ -10,7 +10,7 @@ from ledgerlens.functions.dates import month_key, parse_day_first_date
 from ledgerlens.functions.hours import hour_of
 from ledgerlens.operators import reports
 from ledgerlens.operators.master import master_aggregate
-from ledgerlens.operators.validate import rejection_reason
+from ledgerlens.operators.validate import keep_rejected
 from ledgerlens.plans.inputs import feed_typed, feed_valid
 from ledgerlens.sources.wire import split_feed_lines
 from ledgerlens.sinks import write_table
@@ -18,7 +18,7 @@ from ledgerlens.tables import load_table, scratch_dir
 
 
 def _fields(spark: SparkSession, base_dir: str) -> DataFrame:
-    return split_feed_lines(load_table(spark, base_dir, "wire_feed").select("seq", "value"))
+    return split_feed_lines(load_table(spark, base_dir, "wire_feed", ["seq", "value"], parse_heavy=True))
 
 
 def feed_fields(spark, base_dir):
@@ -44,8 +44,8 @@ def feed_hours(spark, base_dir):
 
 def feed_transactions(spark, base_dir):
     """Typed, valid transactions of the feed, one per valid line."""
-    return feed_valid(spark, base_dir).select("seq", "txn_id", "amount", "txn_date", "month", "hour",
-                                              "institution", "txn_type")
+    return feed_valid(spark, base_dir, keep=("seq",)).select(
+        "seq", "txn_id", "amount", "txn_date", "month", "hour", "institution", "txn_type")
 
 
 def feed_master(spark, base_dir):
@@ -70,8 +70,8 @@ def feed_hourly_series(spark, base_dir):
 
 def rejected_feed_rows(spark, base_dir):
     """Feed lines parsing drops, unchanged, each with the reason it was dropped."""
-    typed = feed_typed(spark, base_dir, keep=("value",))
-    return typed.select("seq", "value", rejection_reason().alias("reason")).where(F.col("reason").isNotNull())
+    rejected = keep_rejected(feed_typed(spark, base_dir, keep=("seq", "value")))
+    return rejected.select("seq", "value", "reason")
 
 
 def quarantine_feed_lines(spark, base_dir):
