@@ -3,7 +3,7 @@
 ``row_number()`` over a window without ``partitionBy`` moves every row into a
 single partition.  Instead the rows are range-partitioned on the sort key,
 sorted inside each partition and materialised once under the checkpoint
-folder; a row's position is then the number of rows in the partitions before
+folder (``spark.checkpoint.dir``); a row's position is then the number of rows in the partitions before
 it plus its index inside its own partition.  Only one count per partition
 travels to the other side of the join, a table whose size is bounded by the
 partition count, not by the data.
@@ -35,8 +35,11 @@ def with_position(df: DataFrame, order: list[Column], name: str = "position",
             (F.col("_global") - F.col("_first") + 1).cast("int").alias(name), *df.columns)
     spark = df.sparkSession
     checkpoint_root(spark)
-    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ranged = df.repartitionByRange(n, *order).sortWithinPartitions(*order).checkpoint(eager=True)
+    # Without an explicit count, adaptive execution sizes the range exchange
+    # from the data: a 30-row report lands in one partition, a replay of
+    # every statement line in many.  Merged neighbours keep the order.
+    ranged = df.repartitionByRange(partitions, *order) if partitions else df.repartitionByRange(*order)
+    ranged = ranged.sortWithinPartitions(*order).checkpoint(eager=True)
     tagged = ranged.select("*", F.spark_partition_id().alias("_part"),
                            F.monotonically_increasing_id().alias("_mid"))
     # monotonically_increasing_id() is (partition index << 33) + row index.

@@ -21,6 +21,14 @@ def test_positions_match_brute_force(spark, rows, parts):
     assert got == want
 
 
+def test_positions_with_adaptive_partitioning(spark):
+    rows = [(i % 17, str(i)) for i in range(500)]
+    df = spark.createDataFrame(rows, "v int, k string").repartition(6)
+    got = sorted(tuple(r) for r in with_position(df, [F.col("v").asc(), F.col("k").asc()]).collect())
+    want = sorted((i + 1, v, k) for i, (v, k) in enumerate(sorted(rows, key=lambda r: (r[0], r[1]))))
+    assert got == want
+
+
 def test_positions_restart_per_group(spark):
     random.seed(7)
     rows = [(g, random.random()) for g in range(5) for _ in range(40)]
