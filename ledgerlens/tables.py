@@ -7,6 +7,7 @@ import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def load_table(spark: SparkSession, base_dir: str, name: str, columns: list[str] | None = None,
@@ -65,3 +66,13 @@ def scratch_dir(spark: SparkSession, purpose: str) -> str:
     if path.startswith("file:") or "://" not in path:
         os.makedirs(path.removeprefix("file:"), exist_ok=True)
     return path
+
+
+def empty_frame(spark: SparkSession, schema) -> DataFrame:
+    """An empty DataFrame of ``schema``, planned on the JVM side."""
+    return spark.range(0).select(*[F.lit(None).cast(f.dataType).alias(f.name) for f in schema.fields])
+
+
+def one_row(spark: SparkSession, schema, values: tuple) -> DataFrame:
+    """A one-row DataFrame of literal ``values``, without shipping Python rows to executors."""
+    return spark.range(1).select(*[F.lit(v).cast(f.dataType).alias(f.name) for f, v in zip(schema.fields, values)])
