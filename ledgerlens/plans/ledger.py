@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from ledgerlens.operators import reports
 from ledgerlens.operators.master import master_aggregate
 from ledgerlens.operators.ordering import with_position
+from ledgerlens.operators.quality import file_quality
 from ledgerlens.operators.validate import keep_rejected
 from ledgerlens.plans.inputs import ledger_typed, ledger_valid
 from ledgerlens.sinks import append_table, write_table
@@ -91,3 +92,9 @@ def replay_statements_as_feed(spark, base_dir, feed_dir: str | None = None):
     # Positions come range-partitioned and sorted, so part files follow replay order.
     positioned.select("value").write.mode("overwrite").text(feed_dir or scratch_dir(spark, "replayed-feed"))
     return positioned
+
+
+def statement_file_quality(spark, base_dir):
+    """Per statement file: lines, records, and records kept or dropped per reason."""
+    lines = load_table(spark, base_dir, "ledger_lines", ["file_id", "file_name", "modified_at"])
+    return file_quality(lines, ledger_typed(spark, base_dir))

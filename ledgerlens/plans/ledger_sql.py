@@ -52,3 +52,19 @@ LEDGER_MASTER_SQL = LEDGER_MASTER
 
 
 LEDGER_KPI_SUMMARY_SQL = kpi_of(LEDGER_MASTER)
+
+STATEMENT_FILE_QUALITY_SQL = f"""
+WITH f AS (SELECT file_id, max(file_name) AS file_name, max(modified_at) AT TIME ZONE 'UTC' AS modified_at,
+                  COUNT(*) AS lines
+           FROM ledger_lines GROUP BY file_id),
+s AS (SELECT file_id, COUNT(*) AS records,
+             COUNT(*) FILTER (WHERE amount IS NOT NULL AND txn_date IS NOT NULL) AS valid,
+             COUNT(*) FILTER (WHERE amount IS NULL AND txn_date IS NOT NULL) AS bad_amount,
+             COUNT(*) FILTER (WHERE amount IS NOT NULL AND txn_date IS NULL) AS bad_date,
+             COUNT(*) FILTER (WHERE amount IS NULL AND txn_date IS NULL) AS bad_both
+      FROM ({LEDGER_TYPED}) GROUP BY file_id)
+SELECT f.file_id, f.file_name, f.modified_at, f.lines,
+       COALESCE(s.records, 0) AS records, COALESCE(s.valid, 0) AS valid, COALESCE(s.bad_amount, 0) AS bad_amount,
+       COALESCE(s.bad_date, 0) AS bad_date, COALESCE(s.bad_both, 0) AS bad_both
+FROM f LEFT JOIN s ON f.file_id = s.file_id
+"""

@@ -9,6 +9,7 @@ from ledgerlens.functions.dates import month_key
 from ledgerlens.operators import reports
 from ledgerlens.operators.display import kpi_cards_of, ranking_labels_of
 from ledgerlens.operators.master import group_count, master_aggregate
+from ledgerlens.operators.quality import name_variants
 from ledgerlens.plans.inputs import typed_records, typed_valid
 
 
@@ -88,3 +89,8 @@ def typed_kpi_cards(spark, base_dir):
 def typed_ranking_labels(spark, base_dir):
     """The institution ranking with currency labels, ordered by the number."""
     return ranking_labels_of(reports.institution_ranking(typed_master(spark, base_dir)))
+
+
+def institution_name_variants(spark, base_dir):
+    """Institutions whose names differ only by case, blanks or Unicode form, per spelling."""
+    return name_variants(typed_master(spark, base_dir))

@@ -60,3 +60,13 @@ UNION ALL SELECT 'month', CAST(COUNT(*) AS BIGINT) FROM ({MONTHLY_SUMMARY_SQL})
 UNION ALL SELECT 'institution', CAST(COUNT(*) AS BIGINT) FROM ({INSTITUTION_TOTALS_SQL})
 UNION ALL SELECT 'hour', CAST(COUNT(*) AS BIGINT) FROM ({HOURLY_DISTRIBUTION_SQL})
 """
+
+INSTITUTION_NAME_VARIANTS_SQL = f"""
+WITH n AS (SELECT institution, CAST(SUM(txn_count) AS BIGINT) AS txn_count, SUM(total_amount) AS total,
+                  nfc_normalize(lower(trim(institution))) AS k
+           FROM ({TYPED_MASTER}) WHERE institution IS NOT NULL GROUP BY institution),
+g AS (SELECT k, arg_min(institution, (-txn_count, institution)) AS canonical, COUNT(*) AS variant_count
+      FROM n GROUP BY k HAVING COUNT(*) > 1)
+SELECT g.canonical, n.institution, n.txn_count, CAST(n.total AS DOUBLE) AS total_amount, g.variant_count
+FROM n JOIN g ON n.k = g.k
+"""

@@ -96,3 +96,17 @@ def test_merge_of_split_masters_equals_whole(spark):
     whole = feed_master(spark, FEED)
     merged = merge_masters(feed_master(spark, FEED[:5]), feed_master(spark, FEED[5:]))
     assert sorted(map(tuple, whole.collect()), key=str) == sorted(map(tuple, merged.collect()), key=str)
+
+
+def test_name_variants_group_case_blanks_and_unicode_form(spark):
+    import unicodedata
+
+    from ledgerlens.operators.quality import name_variants
+
+    decomposed = unicodedata.normalize("NFD", "Ipê")
+    lines = [f"{i};1.00;01/01/2025;10:00;{name};PIX" for i, name in
+             enumerate(["Ipê", "Ipê", "ipê", " Ipê", decomposed, "Ipe", "Sol", "Lua", "lua"])]
+    rows = {(r.canonical, r.institution): (r.txn_count, r.variant_count)
+            for r in name_variants(feed_master(spark, lines)).collect()}
+    assert rows == {("Ipê", "Ipê"): (2, 4), ("Ipê", "ipê"): (1, 4), ("Ipê", " Ipê"): (1, 4),
+                    ("Ipê", decomposed): (1, 4), ("Lua", "Lua"): (1, 2), ("Lua", "lua"): (1, 2)}
