@@ -20,6 +20,19 @@ CSV_OPTIONS = {
 # field with doubled quotes inside, or a run of non-comma text.
 _FIELD = r',("(?:[^"]|"")*"|[^,]*)'
 
+# The first six fields of a line (a quoted field may carry text after its
+# closing quote up to the next comma).
+_FIRST_SIX = r'^(?:"(?:[^"]|"")*"[^,]*|[^,]*)(?:,(?:"(?:[^"]|"")*"[^,]*|[^,]*)){0,5}'
+
+# The CSV engine refuses records with more than 20,480 fields, which only a
+# line longer than this can have; such lines are cut to their first six
+# fields before parsing.
+_LONG_LINE = 20_000
+
+# Reading whole files cannot cut lines first, so the reader's own field
+# limit is raised instead.
+FILE_MAX_COLUMNS = "200000"
+
 
 def strip_carriage_return(line: Column) -> Column:
     """Remove a single trailing carriage return left by CRLF files."""
@@ -30,10 +43,13 @@ def csv_record(line: Column, schema: T.StructType) -> Column:
     """Parse one CSV line into a struct of ``schema``'s positional fields.
 
     Missing and empty fields come back null; fields beyond the schema are
-    dropped.
+    dropped, and a line with very many of them never fails the parse.
     """
     ddl = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
-    return F.from_csv(strip_carriage_return(line), ddl, CSV_OPTIONS)
+    body = strip_carriage_return(line)
+    if len(schema.fields) <= 6:
+        body = F.when(F.length(body) > _LONG_LINE, F.regexp_extract(body, _FIRST_SIX, 0)).otherwise(body)
+    return F.from_csv(body, ddl, CSV_OPTIONS)
 
 
 def csv_fields(line: Column) -> Column:

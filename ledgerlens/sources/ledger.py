@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlens.functions.amounts import normalize_brazilian_amount
-from ledgerlens.functions.csv_text import CSV_OPTIONS, csv_record, strip_carriage_return
+from ledgerlens.functions.csv_text import CSV_OPTIONS, FILE_MAX_COLUMNS, csv_record, strip_carriage_return
 from ledgerlens.schemas import RAW_FIELDS, RAW_RECORD
 
 
@@ -43,7 +43,8 @@ def read_ledger_files(spark: SparkSession, path: str) -> DataFrame:
     Spark's reader drops each file's first line as its header and skips blank
     lines; missing fields become ''.
     """
-    df = spark.read.schema(RAW_RECORD).options(**CSV_OPTIONS).option("header", "true").csv(path)
+    df = (spark.read.schema(RAW_RECORD).options(**CSV_OPTIONS).option("header", "true")
+          .option("maxColumns", FILE_MAX_COLUMNS).csv(path))
     return _with_file_metadata(df)
 
 
@@ -54,7 +55,7 @@ def stream_ledger_files(spark: SparkSession, path: str, max_files_per_trigger: i
     checkpoint of the consuming query remembers which files were consumed.
     """
     df = (spark.readStream.schema(RAW_RECORD).options(**CSV_OPTIONS).option("header", "true")
-          .option("maxFilesPerTrigger", max_files_per_trigger).option("latestFirst", "false")
+          .option("maxColumns", FILE_MAX_COLUMNS).option("maxFilesPerTrigger", max_files_per_trigger).option("latestFirst", "false")
           .csv(path))
     return _with_file_metadata(df)
 

@@ -98,3 +98,25 @@ def test_display_labels(spark):
     assert _one(spark, vals, currency_label, "double") == [
         "R$ 1,790.44", "R$ 198.94", "R$ -25.00", "R$ 0.12", "R$ 1,234,567.89", None]
     assert _one(spark, [9, 17, None], hour_label, "int") == ["9:00h", "17:00h", None]
+
+
+def test_very_long_lines_parse(spark, scratch):
+    import os
+
+    from ledgerlens.sources.ledger import read_ledger_files
+
+    # Made-up statement lines with tens of thousands of extra fields or one huge extra field.
+    many = '1,"5,00",05/01/2025,10:00,"A, ""x""",PIX' + ",x" * 30000
+    huge = '2,"5,00",05/01/2025,10:00,Alfa,PIX,"' + "y" * 200000 + '"'
+    glued = '"7"x,"5,00",05/01/2025,10:00,Beta,TED' + ",z" * 25000
+    df = spark.createDataFrame([(many,), (huge,), (glued,)], "line string")
+    recs = [tuple(r) for r in df.select(csv_record(F.col("line"), RAW_RECORD).alias("r")).select("r.*").collect()]
+    assert recs[0] == ("1", "5,00", "05/01/2025", "10:00", 'A, "x"', "PIX")
+    assert recs[1] == ("2", "5,00", "05/01/2025", "10:00", "Alfa", "PIX")
+    assert recs[2][1:] == ("5,00", "05/01/2025", "10:00", "Beta", "TED")
+    folder = os.path.join(scratch, "files")
+    os.makedirs(folder)
+    with open(os.path.join(folder, "a.csv"), "w", encoding="utf-8") as fh:
+        fh.write("id,valor,data,hora,inst,tipo\n" + many + "\n")
+    rows = [tuple(r)[2:] for r in read_ledger_files(spark, folder).collect()]
+    assert rows == [("1", "5,00", "05/01/2025", "10:00", 'A, "x"', "PIX")]
