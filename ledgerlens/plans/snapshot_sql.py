@@ -98,3 +98,13 @@ k AS (SELECT run_id, batch_id FROM (
 SELECT s.snapshot_id, s.run_id, s.batch_id, s.committed AND k.run_id IS NOT NULL AS keep
 FROM s LEFT JOIN k ON s.run_id = k.run_id AND s.batch_id = k.batch_id
 """
+
+PUBLISHED_HOURLY_SERIES_SQL = f"""
+SELECT run_id,
+       CAST(ROW_NUMBER() OVER (PARTITION BY run_id ORDER BY hour NULLS LAST, txn_count, total_amount) AS INTEGER)
+         AS position,
+       hour, txn_count, total_amount
+FROM (SELECT run_id, {_int('hour', 'INTEGER')} AS hour, {_int('txn_count', 'BIGINT')} AS txn_count,
+             TRY_CAST({_field('total_amount')} AS DOUBLE) AS total_amount
+      FROM ({SNAPSHOT_FIELDS}) WHERE report = 'hour')
+"""
