@@ -142,10 +142,15 @@ def monthly_series(master: DataFrame) -> DataFrame:
 
 
 def all_reports(master: DataFrame) -> dict[str, DataFrame]:
-    """The four published reports, each in its display order (with ``position``)."""
+    """The four published reports, each sorted in its display order.
+
+    Published files carry row order, not positions, so a plain global sort
+    suffices here; no positions are materialised for every micro-batch.
+    """
+    ranking = _institution_exact(master).orderBy(F.col("_total").desc(), F.col("institution").asc())
     return {
         "kpis": kpi_summary(master),
-        "month": monthly_series(master),
-        "institution": institution_ranking(master),
-        "hour": hourly_series(master),
+        "month": monthly_summary(master).orderBy("month"),
+        "institution": ranking.select("institution", F.col("_total").cast("double").alias("total_amount")),
+        "hour": hourly_distribution(master).orderBy("hour"),
     }
