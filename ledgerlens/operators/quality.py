@@ -59,3 +59,30 @@ def file_quality(lines: DataFrame, typed_records: DataFrame) -> DataFrame:
     return files.join(stats, "file_id", "left").select(
         "file_id", "file_name", "modified_at", "lines",
         *[F.coalesce(F.col(c), F.lit(0).cast("long")).alias(c) for c in counts])
+
+
+def _month_index(date: Column) -> Column:
+    return F.year(date) * 12 + F.month(date)
+
+
+def utc_date(ts: Column) -> Column:
+    """The UTC calendar day of a timestamp, whatever the session's time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_seconds(ts) / 86400).cast("int"))
+
+
+def arrival_lag(valid: DataFrame) -> DataFrame:
+    """Per arrival month: valid lines, lines booked into earlier or later months, longest lag.
+
+    ``valid`` holds valid transactions with ``txn_date`` and ``received_at``.
+    A late line updates a month that was already published; the longest lag
+    says how far back such updates reach.
+    """
+    arrived = utc_date(F.col("received_at"))
+    lag = _month_index(arrived) - _month_index(F.col("txn_date"))
+    tagged = valid.select(F.date_format(arrived, "yyyy-MM").alias("arrival_month"), lag.alias("_lag"))
+    return tagged.groupBy("arrival_month").agg(
+        F.count(F.lit(1)).alias("valid_lines"),
+        F.count_if(F.col("_lag") > 0).alias("late_lines"),
+        F.count_if(F.col("_lag") < 0).alias("future_lines"),
+        F.max("_lag").cast("int").alias("max_lag_months"),
+    )

@@ -21,22 +21,34 @@ HOUR_OF = (
 NORMALIZED_OF = "replace(replace({c}, '.', ''), ',', '.')"
 MONTH_OF = "strftime({c}, '%Y-%m')"
 
-FEED_FIELDS = """
-SELECT seq, value,
+def feed_fields(extra: str = "") -> str:
+    """Feed lines split into the six fields, with ``seq``, ``value`` and ``extra`` columns."""
+    more = f"{extra}, " if extra else ""
+    return f"""
+SELECT seq, value, {more}
        p[1] AS txn_id, p[2] AS amount_text, p[3] AS date_text,
        p[4] AS time_text, p[5] AS institution, p[6] AS txn_type
-FROM (SELECT seq, value, string_split(value, ';') AS p FROM wire_feed)
+FROM (SELECT seq, value, {more}string_split(value, ';') AS p FROM wire_feed)
 """
 
-FEED_TYPED = f"""
-SELECT seq, value, txn_id,
+
+def feed_typed(extra: str = "") -> str:
+    """Feed lines typed, nulls where unreadable, with ``seq``, ``value`` and ``extra`` columns."""
+    more = f"{extra}, " if extra else ""
+    return f"""
+SELECT seq, value, {more}txn_id,
        {AMOUNT_OF.format(c='amount_text')} AS amount,
        {DATE_OF.format(c='date_text')} AS txn_date,
        {HOUR_OF.format(c='time_text')} AS hour,
        institution, txn_type
-FROM ({FEED_FIELDS})
+FROM ({feed_fields(extra)})
 """
 
+
+FEED_FIELDS = feed_fields()
+
+FEED_TYPED = feed_typed()
+
 LEDGER_RECORDS = """
 SELECT file_id, line_no, line, file_name, modified_at,
        coalesce(p[1], '') AS txn_id, coalesce(p[2], '') AS amount_text,

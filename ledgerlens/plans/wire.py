@@ -10,6 +10,7 @@ from ledgerlens.functions.dates import month_key, parse_day_first_date
 from ledgerlens.functions.hours import hour_of
 from ledgerlens.operators import reports
 from ledgerlens.operators.master import master_aggregate
+from ledgerlens.operators.quality import arrival_lag
 from ledgerlens.operators.validate import keep_rejected
 from ledgerlens.plans.inputs import feed_typed, feed_valid
 from ledgerlens.sources.wire import split_feed_lines
@@ -77,3 +78,8 @@ def rejected_feed_rows(spark, base_dir):
 def quarantine_feed_lines(spark, base_dir):
     """Write the dropped feed lines to a quarantine table and return it."""
     return write_table(rejected_feed_rows(spark, base_dir), scratch_dir(spark, "quarantine-feed"))
+
+
+def feed_arrival_lag(spark, base_dir):
+    """Per arrival month: valid lines, how many book into earlier or later months, longest lag."""
+    return arrival_lag(feed_valid(spark, base_dir, keep=("received_at",)))

@@ -1,7 +1,7 @@
 """Reference SQL (DuckDB) for the queries over ``wire_feed``."""
 
 from ledgerlens.plans.sql_fragments import (
-    AMOUNT_OF, DATE_OF, FEED_FIELDS, FEED_TYPED, HOUR_OF, MONTH_OF, hourly_series_of,
+    AMOUNT_OF, DATE_OF, FEED_FIELDS, FEED_TYPED, HOUR_OF, MONTH_OF, feed_typed, hourly_series_of,
     institution_ranking_of, kpi_of, master_of, monthly_series_of, rejected_of, valid_of,
 )
 
@@ -36,3 +36,13 @@ REJECTED_WIRE_LINES_SQL = f"SELECT seq, value, reason FROM ({rejected_of(FEED_TY
 WIRE_MASTER_SQL = FEED_MASTER
 
 FEED_GROUP_COUNT_SQL = f"SELECT COUNT(*) AS group_count FROM ({FEED_MASTER})"
+
+FEED_ARRIVAL_LAG_SQL = f"""
+SELECT arrival_month, COUNT(*) AS valid_lines, COUNT(*) FILTER (WHERE lag > 0) AS late_lines,
+       COUNT(*) FILTER (WHERE lag < 0) AS future_lines, CAST(MAX(lag) AS INTEGER) AS max_lag_months
+FROM (SELECT strftime(received_at AT TIME ZONE 'UTC', '%Y-%m') AS arrival_month,
+             (year(received_at AT TIME ZONE 'UTC') * 12 + month(received_at AT TIME ZONE 'UTC'))
+               - (year(txn_date) * 12 + month(txn_date)) AS lag
+      FROM ({valid_of(feed_typed('received_at'))}))
+GROUP BY arrival_month
+"""

@@ -110,3 +110,22 @@ def test_name_variants_group_case_blanks_and_unicode_form(spark):
             for r in name_variants(feed_master(spark, lines)).collect()}
     assert rows == {("Ipê", "Ipê"): (2, 4), ("Ipê", "ipê"): (1, 4), ("Ipê", " Ipê"): (1, 4),
                     ("Ipê", decomposed): (1, 4), ("Lua", "Lua"): (1, 2), ("Lua", "lua"): (1, 2)}
+
+
+def test_arrival_lag_uses_utc_months(spark):
+    import datetime as dt
+
+    from ledgerlens.operators.quality import arrival_lag
+
+    before = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/Sao_Paulo")
+    try:
+        rows = [(dt.date(2024, 1, 15), 1706749200), (dt.date(2023, 11, 2), 1706749200),
+                (dt.date(2024, 3, 1), 1706749200)]
+        df = spark.createDataFrame(rows, "txn_date date, secs long").select(
+            "txn_date", F.timestamp_seconds("secs").alias("received_at"))
+        got = [tuple(r) for r in arrival_lag(df).collect()]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+    # 1706749200 is 2024-02-01 01:00 UTC, still January in Sao Paulo.
+    assert got == [("2024-02", 3, 2, 1, 3)]
