@@ -34,8 +34,16 @@ def feed_master(spark, lines):
     return master_aggregate(typed.where(is_valid()))
 
 
-def test_kpis_of_feed(spark):
-    row = reports.kpi_summary(feed_master(spark, FEED)).collect()
+@pytest.mark.parametrize("ansi,parser", [("true", "CORRECTED"), ("false", "LEGACY")])
+def test_kpis_of_feed(spark, ansi, parser):
+    before = (spark.conf.get("spark.sql.ansi.enabled"), spark.conf.get("spark.sql.legacy.timeParserPolicy"))
+    spark.conf.set("spark.sql.ansi.enabled", ansi)
+    spark.conf.set("spark.sql.legacy.timeParserPolicy", parser)
+    try:
+        row = reports.kpi_summary(feed_master(spark, FEED)).collect()
+    finally:
+        spark.conf.set("spark.sql.ansi.enabled", before[0])
+        spark.conf.set("spark.sql.legacy.timeParserPolicy", before[1])
     assert [tuple(r) for r in row] == [(1790.44, 9, 198.9377777777778, 1234.56, -25.0, 9, "PIX")]
 
 
