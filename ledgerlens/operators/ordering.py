@@ -3,10 +3,11 @@
 ``row_number()`` over a window without ``partitionBy`` moves every row into a
 single partition.  Instead the rows are range-partitioned on the sort key,
 sorted inside each partition and materialised once under the checkpoint
-folder (``spark.checkpoint.dir``); a row's position is then the number of rows in the partitions before
-it plus its index inside its own partition.  Only one count per partition
-travels to the other side of the join, a table whose size is bounded by the
-partition count, not by the data.
+folder (``spark.checkpoint.dir``), so both uses below read the same rows in
+the same partitions.  A row's position is the number of rows in the
+partitions before it plus its index inside its own partition.  Only one
+count per partition is broadcast: a table bounded by the partition count,
+not by the data.
 """
 
 from __future__ import annotations
