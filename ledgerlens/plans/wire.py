@@ -34,7 +34,8 @@ def feed_amounts(spark, base_dir):
 
 def feed_dates(spark, base_dir):
     """Date text of every line, its strict day-first date and month."""
-    dated = _fields(spark, base_dir).select("seq", "date_text", parse_day_first_date(F.col("date_text")).alias("txn_date"))
+    dated = _fields(spark, base_dir).select(
+        "seq", "date_text", parse_day_first_date(F.col("date_text")).alias("txn_date"))
     return dated.withColumn("month", month_key(F.col("txn_date")))
 
 

@@ -55,7 +55,8 @@ def stream_ledger_files(spark: SparkSession, path: str, max_files_per_trigger: i
     checkpoint of the consuming query remembers which files were consumed.
     """
     df = (spark.readStream.schema(RAW_RECORD).options(**CSV_OPTIONS).option("header", "true")
-          .option("maxColumns", FILE_MAX_COLUMNS).option("maxFilesPerTrigger", max_files_per_trigger).option("latestFirst", "false")
+          .option("maxColumns", FILE_MAX_COLUMNS).option("maxFilesPerTrigger", max_files_per_trigger)
+          .option("latestFirst", "false")
           .csv(path))
     return _with_file_metadata(df)
 
