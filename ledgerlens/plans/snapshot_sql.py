@@ -25,7 +25,7 @@ JOIN report_files d ON d.snapshot_id = c.snapshot_id AND d.line_no >= 1
 
 READ_SNAPSHOT_SQL = f"""
 SELECT run_id, report, batch_id, snapshot_id, line_no,
-       map_from_entries(list_filter(list_transform(header, lambda x, i: {'key': x, 'value': fields[i]}),
+       map_from_entries(list_filter(list_transform(header, lambda x, i: {{'key': x, 'value': fields[i]}}),
                                     lambda e, i: NOT list_contains(header[1:i - 1], e.key))) AS record
 FROM ({SNAPSHOT_FIELDS})
 """
