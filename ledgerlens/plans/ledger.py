@@ -13,7 +13,7 @@ from ledgerlens.operators.validate import keep_rejected
 from ledgerlens.plans.inputs import ledger_typed, ledger_valid
 from ledgerlens.sinks import append_table, write_table
 from ledgerlens.sources.ledger import encode_wire, ledger_records, normalized_amounts
-from ledgerlens.tables import load_table, scratch_dir
+from ledgerlens.tables import load_table, scratch_dir, spread
 
 TYPED_LAYOUT = ["file_id", "line_no", "txn_id", "amount", "txn_date", "hour", "institution", "txn_type"]
 
@@ -84,10 +84,15 @@ def replay_statements_as_feed(spark, base_dir, feed_dir: str | None = None):
     are written as text into ``feed_dir`` in that order (part files follow
     the order) and returned with their 1-based ``position``.
     """
-    keep = ("file_name", "modified_at")
-    lines = encode_wire(_records(spark, base_dir, keep=keep), keep=keep)
-    order = [F.col("modified_at"), F.col("file_name"), F.col("line_no"), F.col("file_id")]
-    positioned = with_position(lines, order).select(
+    keep = ("file_name", "modified_at", "_seq")
+    # A sequence number taken at the scan, before any shuffle, tells identical
+    # copies apart, so a group of copies too large for one task is still
+    # split across range partitions.
+    raw = load_table(spark, base_dir, "ledger_lines", ["file_id", "line_no", "line", "file_name", "modified_at"])
+    lines = spread(raw.withColumn("_seq", F.monotonically_increasing_id()))
+    encoded = encode_wire(ledger_records(lines, keep=keep), keep=keep)
+    order = [F.col("modified_at"), F.col("file_name"), F.col("line_no"), F.col("file_id"), F.col("_seq")]
+    positioned = with_position(encoded, order).select(
         F.col("position").cast("long").alias("position"), "file_id", "line_no", "value")
     # Positions come range-partitioned and sorted, so part files follow replay order.
     positioned.select("value").write.mode("overwrite").text(feed_dir or scratch_dir(spark, "replayed-feed"))

@@ -72,17 +72,18 @@ FROM ({KPI_DEFAULTS_SQL})
 
 RANKING_LABELS_SQL = f"""
 SELECT run_id,
-       CAST(ROW_NUMBER() OVER (PARTITION BY run_id ORDER BY total_amount DESC, institution) AS INTEGER) AS position,
+       CAST(ROW_NUMBER() OVER (PARTITION BY run_id ORDER BY total_amount DESC, institution, line_no) AS INTEGER)
+         AS position,
        institution, total_amount, {_currency('total_amount')} AS total_label
-FROM (SELECT run_id, {_field('institution')} AS institution,
+FROM (SELECT run_id, line_no, {_field('institution')} AS institution,
              TRY_CAST({_field('total_amount')} AS DOUBLE) AS total_amount
       FROM ({SNAPSHOT_FIELDS}) WHERE report = 'institution')
 """
 
 SNAPSHOT_MONTHLY_SERIES_SQL = f"""
-SELECT run_id, CAST(ROW_NUMBER() OVER (PARTITION BY run_id ORDER BY month) AS INTEGER) AS position,
+SELECT run_id, CAST(ROW_NUMBER() OVER (PARTITION BY run_id ORDER BY month, line_no) AS INTEGER) AS position,
        month, total_amount, txn_count, avg_amount
-FROM (SELECT run_id, {_field('month')} AS month,
+FROM (SELECT run_id, line_no, {_field('month')} AS month,
              TRY_CAST({_field('total_amount')} AS DOUBLE) AS total_amount,
              {_int('txn_count', 'BIGINT')} AS txn_count,
              TRY_CAST({_field('avg_amount')} AS DOUBLE) AS avg_amount
@@ -102,10 +103,9 @@ FROM s LEFT JOIN k ON s.run_id = k.run_id AND s.batch_id = k.batch_id
 
 PUBLISHED_HOURLY_SERIES_SQL = f"""
 SELECT run_id,
-       CAST(ROW_NUMBER() OVER (PARTITION BY run_id ORDER BY hour NULLS LAST, txn_count, total_amount) AS INTEGER)
-         AS position,
+       CAST(ROW_NUMBER() OVER (PARTITION BY run_id ORDER BY hour NULLS LAST, line_no) AS INTEGER) AS position,
        hour, txn_count, total_amount
-FROM (SELECT run_id, {_int('hour', 'INTEGER')} AS hour, {_int('txn_count', 'BIGINT')} AS txn_count,
+FROM (SELECT run_id, line_no, {_int('hour', 'INTEGER')} AS hour, {_int('txn_count', 'BIGINT')} AS txn_count,
              TRY_CAST({_field('total_amount')} AS DOUBLE) AS total_amount
       FROM ({SNAPSHOT_FIELDS}) WHERE report = 'hour')
 """
