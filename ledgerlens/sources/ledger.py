@@ -48,15 +48,19 @@ def read_ledger_files(spark: SparkSession, path: str) -> DataFrame:
     return _with_file_metadata(df)
 
 
-def stream_ledger_files(spark: SparkSession, path: str, max_files_per_trigger: int = 1) -> DataFrame:
+def stream_ledger_files(spark: SparkSession, path: str, max_files_per_trigger: int = 1,
+                        max_file_age: str = "3650d") -> DataFrame:
     """Streaming records of a statement-file folder, oldest files first.
 
     At most ``max_files_per_trigger`` files enter each micro-batch; the
     checkpoint of the consuming query remembers which files were consumed.
+    Statement files keep their own modification times, which can lie years
+    apart, so files up to ``max_file_age`` behind the newest stay eligible
+    after a restart (the source's default is a week).
     """
     df = (spark.readStream.schema(RAW_RECORD).options(**CSV_OPTIONS).option("header", "true")
           .option("maxColumns", FILE_MAX_COLUMNS).option("maxFilesPerTrigger", max_files_per_trigger)
-          .option("latestFirst", "false")
+          .option("latestFirst", "false").option("maxFileAge", max_file_age)
           .csv(path))
     return _with_file_metadata(df)
 
