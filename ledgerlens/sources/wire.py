@@ -14,8 +14,9 @@ def split_feed_lines(feed: DataFrame, keep: tuple[str, ...] = ("seq",)) -> DataF
     No quoting: a field beyond the end of the line is null, an empty one is
     '', and fields after the sixth are ignored.
     """
-    parts = F.split(F.col("value"), ";", -1)
-    return feed.select(*keep, *[F.get(parts, i).alias(name) for i, name in enumerate(RAW_FIELDS)])
+    # Split once into an array column, then take the fields from it.
+    split = feed.select(*keep, F.split(F.col("value"), ";", -1).alias("_parts"))
+    return split.select(*keep, *[F.get(F.col("_parts"), i).alias(name) for i, name in enumerate(RAW_FIELDS)])
 
 
 def stream_feed_lines(spark: SparkSession, path: str, fmt: str = "text",

@@ -30,3 +30,16 @@ def test_master_aggregates_map_side(spark):
 def test_feed_scan_reads_only_the_line(spark):
     plan = _plan(wire.feed_kpi_summary(spark, data_dir("sf0.001")))
     assert "ReadSchema: struct<value:string>" in plan
+
+
+def test_each_line_is_parsed_once(spark):
+    plan = _plan(ledger.statement_master(spark, data_dir("sf0.001")))
+    assert plan.count("from_csv(") == 1
+    feed = _plan(wire.feed_master(spark, data_dir("sf0.001")))
+    assert feed.count("split(value") == 1
+
+
+def test_parsing_runs_after_the_spread(spark):
+    plan = _plan(ledger.statement_transactions(spark, data_dir("sf0.001")))
+    scan_side = plan[plan.index("RoundRobinPartitioning"):]
+    assert "from_csv(" not in scan_side
