@@ -35,7 +35,7 @@ def statement_amounts(spark, base_dir):
 
 def statement_wire_lines(spark, base_dir):
     """Every record encoded as a feed line, written to a table of lines."""
-    return write_table(encode_wire(_records(spark, base_dir)), scratch_dir(spark, "encoded-feed"))
+    return write_table(encode_wire(_records(spark, base_dir)), f"{scratch_dir(spark, 'encoded-feed')}/lines")
 
 
 def statement_transactions(spark, base_dir):
@@ -74,7 +74,7 @@ def rejected_statement_rows(spark, base_dir):
 
 def quarantine_statement_rows(spark, base_dir):
     """Write the dropped records to a quarantine table and return it."""
-    return write_table(rejected_statement_rows(spark, base_dir), scratch_dir(spark, "quarantine-ledger"))
+    return write_table(rejected_statement_rows(spark, base_dir), f"{scratch_dir(spark, 'quarantine-ledger')}/rows")
 
 
 def replay_statements_as_feed(spark, base_dir, feed_dir: str | None = None):
@@ -95,7 +95,9 @@ def replay_statements_as_feed(spark, base_dir, feed_dir: str | None = None):
     positioned = with_position(encoded, order).select(
         F.col("position").cast("long").alias("position"), "file_id", "line_no", "value")
     # Positions come range-partitioned and sorted, so part files follow replay order.
-    positioned.select("value").write.mode("overwrite").text(feed_dir or scratch_dir(spark, "replayed-feed"))
+    # The feed folder must be new; nothing already there is replaced.
+    target = feed_dir or f"{scratch_dir(spark, 'replayed-feed')}/lines"
+    positioned.select("value").write.mode("errorifexists").text(target)
     return positioned
 
 

@@ -78,7 +78,7 @@ def rejected_feed_rows(spark, base_dir):
 
 def quarantine_feed_lines(spark, base_dir):
     """Write the dropped feed lines to a quarantine table and return it."""
-    return write_table(rejected_feed_rows(spark, base_dir), scratch_dir(spark, "quarantine-feed"))
+    return write_table(rejected_feed_rows(spark, base_dir), f"{scratch_dir(spark, 'quarantine-feed')}/rows")
 
 
 def feed_arrival_lag(spark, base_dir):

@@ -5,8 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 
-def write_table(df: DataFrame, path: str, mode: str = "overwrite") -> DataFrame:
-    """Write ``df`` as parquet under ``path`` and return the stored table."""
+def write_table(df: DataFrame, path: str, mode: str = "errorifexists") -> DataFrame:
+    """Write ``df`` as parquet under the new folder ``path`` and return the stored table.
+
+    By default the folder must not exist yet: nothing already stored is
+    replaced.
+    """
     df.write.mode(mode).parquet(path)
     return df.sparkSession.read.parquet(path)
 
