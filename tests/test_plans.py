@@ -43,3 +43,15 @@ def test_parsing_runs_after_the_spread(spark):
     plan = _plan(ledger.statement_transactions(spark, data_dir("sf0.001")))
     scan_side = plan[plan.index("RoundRobinPartitioning"):]
     assert "from_csv(" not in scan_side
+
+
+def test_retention_limits_each_run_before_the_shuffle(spark):
+    from ledgerlens.plans import snapshots
+
+    plan = _plan(snapshots.snapshot_keep_plan(spark, data_dir("sf0.001")))
+    assert "WindowGroupLimit" in plan
+
+
+def test_kpi_row_needs_no_join(spark):
+    plan = _plan(typed.typed_kpi_summary(spark, data_dir("sf0.001")))
+    assert "Join" not in plan and "Expand" in plan
