@@ -120,3 +120,11 @@ def test_very_long_lines_parse(spark, scratch):
         fh.write("id,valor,data,hora,inst,tipo\n" + many + "\n")
     rows = [tuple(r)[2:] for r in read_ledger_files(spark, folder).collect()]
     assert rows == [("1", "5,00", "05/01/2025", "10:00", 'A, "x"', "PIX")]
+
+
+def test_statement_amounts_end_to_end(spark):
+    cases = {"1.234,56": Decimal("1234.56"), "12.50": Decimal("1250.00"), "1,234.56": Decimal("1.23"),
+             "204,98 ": Decimal("204.98"), "NaN": None, "--": None, "R$ 1,00": None, "": None,
+             "-10,00": Decimal("-10.00")}
+    got = _one(spark, list(cases), lambda c: parse_amount(normalize_brazilian_amount(c)))
+    assert got == list(cases.values())
