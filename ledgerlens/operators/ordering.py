@@ -20,7 +20,7 @@ from ledgerlens.tables import checkpoint_root
 
 def with_position(df: DataFrame, order: list[Column], name: str = "position",
                   partitions: int | None = None, partition_by: list[str] | None = None) -> DataFrame:
-    """``df`` plus ``name``: 1 for the first row in ``order``, counting up without gaps.
+    """``df`` plus ``name`` (bigint): 1 for the first row in ``order``, counting up without gaps.
 
     ``order`` must be a total order over the rows (for reports, the sort
     measure followed by the report's key) so that positions are reproducible.
@@ -33,7 +33,7 @@ def with_position(df: DataFrame, order: list[Column], name: str = "position",
         ranked = with_position(df, [*keys, *order], name="_global", partitions=partitions)
         firsts = ranked.groupBy(*partition_by).agg(F.min("_global").alias("_first"))
         return ranked.join(firsts, partition_by).select(
-            (F.col("_global") - F.col("_first") + 1).cast("int").alias(name), *df.columns)
+            (F.col("_global") - F.col("_first") + 1).alias(name), *df.columns)
     spark = df.sparkSession
     checkpoint_root(spark)
     # Without an explicit count, adaptive execution sizes the range exchange
@@ -45,14 +45,20 @@ def with_position(df: DataFrame, order: list[Column], name: str = "position",
                            F.monotonically_increasing_id().alias("_mid"))
     # monotonically_increasing_id() is (partition index << 33) + row index.
     local = tagged.withColumn("_local", F.col("_mid") - F.shiftleft(F.col("_part").cast("long"), 33))
-    sizes = tagged.groupBy("_part").agg(F.count(F.lit(1)).alias("_size"))
-    offsets = sizes.select(
-        "_part",
-        (F.sum("_size").over(Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)))
-        .alias("_before"),
-    )
-    positioned = local.join(F.broadcast(offsets), "_part").select(
-        (F.coalesce(F.col("_before"), F.lit(0)) + F.col("_local") + 1).cast("int").alias(name),
-        *df.columns,
-    )
-    return positioned
+    return _add_offsets(local, _partition_sizes(tagged), name).select(name, *df.columns)
+
+
+def _partition_sizes(tagged: DataFrame) -> DataFrame:
+    return tagged.groupBy("_part").agg(F.count(F.lit(1)).alias("_size"))
+
+
+def _add_offsets(local: DataFrame, sizes: DataFrame, name: str) -> DataFrame:
+    """``name``: rows in the partitions before ``_part``, plus the row's own index ``_local``, plus 1."""
+    before = F.sum("_size").over(Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1))
+    offsets = sizes.select("_part", F.coalesce(before, F.lit(0)).alias("_before"))
+    return local.join(F.broadcast(offsets), "_part").withColumn(name, F.col("_before") + F.col("_local") + 1)
+
+
+def report_position() -> Column:
+    """A report's ``position`` as its readers store it: int, since a report is ranked groups, not raw rows."""
+    return F.col("position").cast("int").alias("position")

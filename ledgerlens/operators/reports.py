@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerlens.operators.ordering import with_position
+from ledgerlens.operators.ordering import report_position, with_position
 
 # grouping_id() bits for grouping sets over (hour, txn_type): a set keeps its
 # own column (bit 0) and aggregates the other (bit 1).
@@ -126,19 +126,19 @@ def hourly_distribution(master: DataFrame) -> DataFrame:
 def institution_ranking(master: DataFrame) -> DataFrame:
     """All institutions, largest exact total first; ties by name in code-point order."""
     ranked = with_position(_institution_exact(master), [F.col("_total").desc(), F.col("institution").asc()])
-    return ranked.select("position", "institution", F.col("_total").cast("double").alias("total_amount"))
+    return ranked.select(report_position(), "institution", F.col("_total").cast("double").alias("total_amount"))
 
 
 def hourly_series(master: DataFrame) -> DataFrame:
     """The hour distribution in ascending hour order, gaps not filled."""
     return with_position(hourly_distribution(master), [F.col("hour").asc()]).select(
-        "position", "hour", "txn_count", "total_amount")
+        report_position(), "hour", "txn_count", "total_amount")
 
 
 def monthly_series(master: DataFrame) -> DataFrame:
     """The monthly summary in calendar order ('yyyy-MM' text order), gaps not filled."""
     return with_position(monthly_summary(master), [F.col("month").asc()]).select(
-        "position", "month", "total_amount", "txn_count", "avg_amount")
+        report_position(), "month", "total_amount", "txn_count", "avg_amount")
 
 
 def all_reports(master: DataFrame) -> dict[str, DataFrame]:

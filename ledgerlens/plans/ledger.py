@@ -92,8 +92,7 @@ def replay_statements_as_feed(spark, base_dir, feed_dir: str | None = None):
     lines = spread(raw.withColumn("_seq", F.monotonically_increasing_id()))
     encoded = encode_wire(ledger_records(lines, keep=keep), keep=keep)
     order = [F.col("modified_at"), F.col("file_name"), F.col("line_no"), F.col("file_id"), F.col("_seq")]
-    positioned = with_position(encoded, order).select(
-        F.col("position").cast("long").alias("position"), "file_id", "line_no", "value")
+    positioned = with_position(encoded, order).select("position", "file_id", "line_no", "value")
     # Positions come range-partitioned and sorted, so part files follow replay order.
     # The feed folder must be new; nothing already there is replaced.
     target = feed_dir or f"{scratch_dir(spark, 'replayed-feed')}/lines"

@@ -7,7 +7,7 @@ from hypothesis import strategies as st
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from ledgerlens.operators.ordering import with_position
+from ledgerlens.operators.ordering import _add_offsets, with_position
 
 
 @settings(max_examples=8, deadline=None)
@@ -37,3 +37,9 @@ def test_positions_restart_per_group(spark):
     brute = df.withColumn("position", F.row_number().over(Window.partitionBy("g").orderBy("x")))
     assert sorted(map(tuple, got.select("g", "x", "position").collect())) == \
         sorted(map(tuple, brute.select("g", "x", "position").collect()))
+
+
+def test_positions_count_past_two_to_the_31(spark):
+    sizes = spark.createDataFrame([(0, 2_000_000_000), (1, 2_000_000_000), (2, 5)], "_part int, _size long")
+    last = spark.createDataFrame([(2, 4)], "_part int, _local long")
+    assert _add_offsets(last, sizes, "position").first().position == 4_000_000_005
