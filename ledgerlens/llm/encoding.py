@@ -12,13 +12,18 @@ from __future__ import annotations
 import re
 from collections.abc import Callable, Iterable, Iterator
 
-#: UTF-8 bytes handed to the tokenizer in one call, and the most pieces remembered by a task.
-BATCH_BYTES = 4_000_000
-REMEMBERED_PIECES = 500_000
+#: UTF-8 bytes of text encoded together, and the most pieces remembered by a task.
+BATCH_BYTES = 2_000_000
+REMEMBERED_PIECES = 800_000
 
 # A space inside a longer run of white space: byte-level encodings may merge such runs.
 _INNER_SPACE = re.compile(r"\s (?:\s|\Z)")
 _BEFORE_WORD = re.compile(r"(?= \S)")
+# A word of Latin letters, perhaps with a space before it and punctuation behind it.
+_PLAIN_WORD = re.compile(r"( ?[A-Za-zÀ-ÖØ-öø-ÿ]+)([-.,;:!?*$%&#|()]*)")
+# Byte-level models spell bytes as characters: printable ones stay, the others take the code points from 256 on.
+_PRINTABLE = {*range(33, 127), *range(161, 173), *range(174, 256)}
+_BYTE_ALPHABET = {byte: 256 + n for n, byte in enumerate(b for b in range(256) if b not in _PRINTABLE)}
 
 
 def safe_pieces(text: str) -> list[str]:
@@ -44,23 +49,36 @@ def batches_of_bytes(texts: Iterable[str], limit: int = BATCH_BYTES) -> Iterator
 
 
 class PieceMemory(dict):
-    """What ``of_ids`` makes of each piece's token ids, computed once per piece."""
+    """What ``of_ids`` makes of each piece's token ids, computed once per piece.
 
-    def __init__(self, tokenizer_path: str, of_ids: Callable):
+    The tokenizer must be byte-level; ``lower`` says whether it lower-cases.
+    Words of Latin letters, by far the most common pieces, go straight to its
+    model; all others take its full path.
+    """
+
+    def __init__(self, tokenizer_path: str, of_ids: Callable[[list[int]], object], lower: bool):
         from tokenizers import Tokenizer
 
         super().__init__()
         self._tokenizer = Tokenizer.from_file(tokenizer_path)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._of_ids = of_ids
+        self._model, self._of_ids, self._lower, self._stops = self._tokenizer.model, of_ids, lower, {"": []}
+
+    def _ids(self, piece: str) -> list[int]:
+        if not (plain := _PLAIN_WORD.fullmatch(piece)):
+            return self._tokenizer.encode(piece, add_special_tokens=False).ids
+        word, stop = plain.groups()
+        if stop not in self._stops:
+            self._stops[stop] = self._tokenizer.encode(stop, add_special_tokens=False).ids
+        spelt = (word.lower() if self._lower else word).encode().decode("latin-1").translate(_BYTE_ALPHABET)
+        return [token.id for token in self._model.tokenize(spelt)] + self._stops[stop]
 
-    def learn(self, pieces: list[str]) -> None:
+    def learn(self, pieces: set[str]) -> None:
         """Afterwards every one of ``pieces`` can be looked up."""
-        new = set(pieces).difference(self)
+        new = pieces.difference(self)
         if len(self) + len(new) > REMEMBERED_PIECES:
             self.clear()
-            new = set(pieces)
-        for batch in batches_of_bytes(new):
-            encoded = self._tokenizer.encode_batch_fast(batch, add_special_tokens=False)
-            self.update(zip(batch, (self._of_ids(e.ids) for e in encoded)))
+            new = pieces
+        for piece in new:
+            self[piece] = self._of_ids(self._ids(piece))

@@ -226,7 +226,7 @@ def predict_language(docs: DataFrame, model: PieceLanguages, text: str = "text")
         known, start = _WordScores(model), np.log(model.priors / max(model.priors.sum(), 1))
         for batch in batches:
             names, scores = [], []
-            for texts in batches_of_bytes(t or "" for t in batch.column(column).to_pylist()):
+            for texts in batches_of_bytes(t.as_py() or "" for t in batch.column(column)):
                 sums = start + known.sums([list(words_of(t)) for t in texts])
                 for text, chances in zip(texts, sums):
                     lettered = len(chances) > 0 and any(map(str.isalpha, text))

@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 
 from ledgerlens.llm.encoding import PieceMemory, batches_of_bytes
 from ledgerlens.operators.ordering import with_position
+from ledgerlens.tables import checkpoint_root
 
 CAPACITY = 4096
 
@@ -78,7 +79,8 @@ def pack_best_fit(items: DataFrame, length: str = "length", capacity: int = CAPA
     rows is still spread over tasks.  An empty table gives an empty result.
     Input columns named like the two new ones are replaced.
     """
-    items = items.drop("sequence_id", "offset")
+    checkpoint_root(items.sparkSession)
+    items = items.drop("sequence_id", "offset").checkpoint()  # sorting by range reads its input twice
     ranked = with_position(items, [F.col(length).desc(), *map(F.col, tie_break)], name="_rank")
     counts = {row[0]: row[1] for row in ranked.groupBy(length).count().collect()}
     if any(size is None or not 1 <= size <= capacity for size in counts):
@@ -110,7 +112,8 @@ def document_pieces(docs: DataFrame, tokenizer_path: str, end_id: int = 1, capac
     and has ``end_id`` alone.  Only longer documents are cut, and only their
     last piece may be short.  Rows: ``key, piece`` (from 0), ``start`` (ids of
     the document before the piece), ``length, ids`` (little-endian unsigned
-    32-bit).  The tokenizer must drop white space between words.
+    32-bit).  The tokenizer must be
+    byte-level, lower-case texts and drop white space between words.
     """
     last = np.array([end_id], "<u4").tobytes()
     width = 4 * capacity
@@ -118,12 +121,12 @@ def document_pieces(docs: DataFrame, tokenizer_path: str, end_id: int = 1, capac
     types = [pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.binary()]
 
     def pieces(batches):
-        known = PieceMemory(tokenizer_path, lambda ids: np.array(ids, "<u4").tobytes())
+        known = PieceMemory(tokenizer_path, lambda ids: np.array(ids, "<u4").tobytes(), lower=True)
         for batch in batches:
             row = 0
-            for texts in batches_of_bytes(t or "" for t in batch.column(1).to_pylist()):
-                words = [t.split(" ") for t in texts]
-                known.learn([w for own in words for w in own])
+            for texts in batches_of_bytes(t.as_py() or "" for t in batch.column(1)):
+                words = [t.replace("\n", " ").split(" ") for t in texts]
+                known.learn(set().union(*words))
                 cut = []
                 for own in words:
                     ids = b"".join([*map(known.__getitem__, own), last])

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlens.operators.ordering import with_position
+from ledgerlens.tables import checkpoint_root
 
 
 def interleave_shards(rows: DataFrame, shards: int, keys: tuple[str, ...] = ("doc_id",), source: str = "source",
@@ -28,6 +29,8 @@ def interleave_shards(rows: DataFrame, shards: int, keys: tuple[str, ...] = ("do
     """
     kept = [c for c in rows.columns if c not in ("shard", "slot")]
     shuffled = rows.select(*kept, F.xxhash64(F.lit(seed), *keys).alias("_shuffle"))
+    checkpoint_root(rows.sparkSession)
+    shuffled = shuffled.checkpoint()  # sorting by range reads its input twice
     order = [F.col("_shuffle"), *map(F.col, keys)]
     ranked = with_position(shuffled, [F.col(source), *order], name="_rank")
     sources = ranked.groupBy(F.col(source).alias("_source")).agg(F.min("_rank").alias("_first"),

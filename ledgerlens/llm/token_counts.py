@@ -18,7 +18,7 @@ from ledgerlens.llm.encoding import PieceMemory, batches_of_bytes, safe_pieces
 def _counts(texts: list[str], lengths: PieceMemory) -> list[int]:
     cut = [safe_pieces(text) for text in texts]
     pieces = list(chain.from_iterable(cut))
-    lengths.learn(pieces)
+    lengths.learn(set(pieces))
     running = np.concatenate([[0], np.cumsum(np.fromiter(map(lengths.__getitem__, pieces), np.int64, len(pieces)))])
     ends = np.cumsum([len(p) for p in cut])
     return np.diff(running[np.concatenate([[0], ends])]).tolist()
@@ -27,8 +27,8 @@ def _counts(texts: list[str], lengths: PieceMemory) -> list[int]:
 def count_tokens(docs: DataFrame, tokenizer_path: str, key: str = "doc_id", text: str = "text") -> DataFrame:
     """``key, n_bytes, n_tokens`` for every row of ``docs``.
 
-    Counts are those of the ``tokenizers`` library for the JSON file at
-    ``tokenizer_path`` (present on every machine), without begin, end or
+    Counts are those of the ``tokenizers`` library for the byte-level model
+    at ``tokenizer_path`` (present on every machine), without begin, end or
     padding tokens and without truncation.  A null text counts as empty: 0
     bytes, 0 tokens.  Repeated and null keys keep their own rows; other
     columns are ignored.
@@ -36,14 +36,15 @@ def count_tokens(docs: DataFrame, tokenizer_path: str, key: str = "doc_id", text
     kind = docs.schema[key].dataType.simpleString()
 
     def counted(batches):
-        lengths = PieceMemory(tokenizer_path, len)
+        lengths = PieceMemory(tokenizer_path, len, lower=False)
         for batch in batches:
-            texts = [t or "" for t in batch.column(1).to_pylist()]
-            tokens = [n for some in batches_of_bytes(texts) for n in _counts(some, lengths)]
-            sizes = [len(t.encode("utf-8", "surrogatepass")) for t in texts]
-            yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array(sizes, pa.int64()), pa.array(tokens, pa.int64())],
-                ["key", "n_bytes", "n_tokens"])
+            done = 0
+            for texts in batches_of_bytes(t.as_py() or "" for t in batch.column(1)):
+                sizes = [len(t.encode("utf-8", "surrogatepass")) for t in texts]
+                yield pa.RecordBatch.from_arrays(
+                    [batch.column(0).slice(done, len(texts)), pa.array(sizes, pa.int64()),
+                     pa.array(_counts(texts, lengths), pa.int64())], ["key", "n_bytes", "n_tokens"])
+                done += len(texts)
 
     rows = docs.select(docs[key].alias("key"), docs[text].cast("string").alias("text"))
     return rows.mapInArrow(counted, f"key {kind}, n_bytes long, n_tokens long").withColumnRenamed("key", key)
