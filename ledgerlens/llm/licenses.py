@@ -69,7 +69,7 @@ def canonical_lines(text: Column) -> Column:
             standard = F.regexp_replace(standard, rf"\b{spelling}\b", equal)
         return F.when(line.rlike(rf"\b(?:{'|'.join(EQUIVALENT_SPELLINGS)})\b"), standard).otherwise(line)
 
-    return F.transform(F.split(once(plain, respelt), "\n"), F.trim)
+    return F.transform(F.split(once(plain, respelt), "\n"), lambda line: F.trim(line))
 
 
 def license_digests(text: Column) -> Column:
