@@ -16,22 +16,21 @@ CSV_OPTIONS = {
     "ignoreTrailingWhiteSpace": "false",
 }
 
-# One CSV field at a time, each match starting at the ',' before it: a quoted
-# field with doubled quotes inside, or a run of non-comma text.
-_FIELD = r',("(?:[^"]|"")*"|[^,]*)'
+# Options that make Spark's CSV reader return every line whole, as one field: a separator and a quote that no text
+# holds.  The reader still skips each file's header line.
+WHOLE_LINES = {"sep": "\u0001", "quote": "\u0000", "escape": "\u0000", "header": "true",
+               "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
 
-# The first six fields of a line (a quoted field may carry text after its
-# closing quote up to the next comma).
-_FIRST_SIX = r'^(?:"(?:[^"]|"")*"[^,]*|[^,]*)(?:,(?:"(?:[^"]|"")*"[^,]*|[^,]*)){0,5}'
+# The inside of a quoted field, doubled quotes included.  Nothing in it is tried twice, so a field of any length is read.
+_INSIDE = r'"[^"]*+(?:""[^"]*+)*+'
 
-# The CSV engine refuses records with more than 20,480 fields, which only a
-# line longer than this can have; such lines are cut to their first six
-# fields before parsing.
-_LONG_LINE = 20_000
+# One CSV field at a time, each match starting at the ',' before it: a quoted field, or a run of non-comma text.
+_FIELD = rf',({_INSIDE}"|[^,]*+)'
 
-# Reading whole files cannot cut lines first, so the reader's own field
-# limit is raised instead.
-FILE_MAX_COLUMNS = "200000"
+# The first six fields of a line.  A quoted field may carry text after its closing quote up to the next comma; one that
+# never closes takes the rest of the line.
+_SIXTH = rf'(?:{_INSIDE}(?:"[^,]*+|\z)|[^,]*+)'
+_FIRST_SIX = rf"^{_SIXTH}(?:,{_SIXTH}){{0,5}}"
 
 
 def strip_carriage_return(line: Column) -> Column:
@@ -40,15 +39,14 @@ def strip_carriage_return(line: Column) -> Column:
 
 
 def csv_record(line: Column, schema: T.StructType) -> Column:
-    """Parse one CSV line into a struct of ``schema``'s positional fields.
+    """Parse one CSV line into a struct of ``schema``'s positional fields, six at most.
 
     Missing and empty fields come back null; fields beyond the schema are
     dropped, and a line with very many of them never fails the parse.
     """
     ddl = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
-    body = strip_carriage_return(line)
-    if len(schema.fields) <= 6:
-        body = F.when(F.length(body) > _LONG_LINE, F.regexp_extract(body, _FIRST_SIX, 0)).otherwise(body)
+    # The CSV engine refuses records of very many fields, so it gets no more than the schema can use.
+    body = F.regexp_extract(strip_carriage_return(line), _FIRST_SIX, 0)
     return F.from_csv(body, ddl, CSV_OPTIONS)
 
 

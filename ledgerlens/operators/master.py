@@ -33,6 +33,17 @@ def master_aggregate(valid: DataFrame) -> DataFrame:
     )
 
 
+def single_transactions(valid: DataFrame) -> DataFrame:
+    """Valid rows in the master's columns, each a group of one.
+
+    A report that is wanted alone is computed from these: one shuffle on its
+    own key, where the master's finer groups would hardly shrink the data.
+    """
+    return valid.select(*MASTER_KEYS, F.col("amount").alias("total_amount"),
+                        F.col("txn_id").isNotNull().cast("long").alias("txn_count"),
+                        F.col("amount").alias("max_amount"), F.col("amount").alias("min_amount"))
+
+
 def merge_masters(*masters: DataFrame) -> DataFrame:
     """Fold several masters into one, as if their rows had been aggregated together.
 

@@ -1,4 +1,4 @@
-"""The four dashboard reports and their parts, all rolled up from the master.
+"""The four dashboard reports and their parts, rolled up from the master or from single transactions.
 
 Money stays exact (decimal) through every sum and is converted to double only
 in the output; averages are total over count, never averages of averages.
@@ -17,8 +17,11 @@ _BY_HOUR, _BY_TYPE, _OVERALL = 1, 2, 3
 
 
 def _headline_parts(master: DataFrame) -> DataFrame:
-    """One pass over the master: overall sums plus per-hour and per-type counts."""
-    return master.groupingSets([["hour"], ["txn_type"], []], "hour", "txn_type").agg(
+    """Overall sums plus per-hour and per-type counts, from one row per hour and type."""
+    fine = master.groupBy("hour", "txn_type").agg(
+        F.sum("total_amount").alias("total_amount"), F.sum("txn_count").alias("txn_count"),
+        F.max("max_amount").alias("max_amount"), F.min("min_amount").alias("min_amount"))
+    return fine.groupingSets([["hour"], ["txn_type"], []], "hour", "txn_type").agg(
         F.grouping_id().alias("_set"),
         F.sum("total_amount").alias("_total"),
         F.sum("txn_count").alias("_count"),
@@ -144,13 +147,14 @@ def monthly_series(master: DataFrame) -> DataFrame:
 def all_reports(master: DataFrame) -> dict[str, DataFrame]:
     """The four published reports, each sorted in its display order.
 
-    Published files carry row order, not positions, so a plain global sort
-    suffices here; no positions are materialised for every micro-batch.
+    Published files carry row order, not positions.  Each report is one file,
+    so its rows are sorted inside the one partition that writes it.
     """
-    ranking = _institution_exact(master).orderBy(F.col("_total").desc(), F.col("institution").asc())
+    ranking = _institution_exact(master).repartition(1).sortWithinPartitions(
+        F.col("_total").desc(), F.col("institution").asc())
     return {
         "kpis": kpi_summary(master),
-        "month": monthly_summary(master).orderBy("month"),
+        "month": monthly_summary(master).repartition(1).sortWithinPartitions("month"),
         "institution": ranking.select("institution", F.col("_total").cast("double").alias("total_amount")),
-        "hour": hourly_distribution(master).orderBy("hour"),
+        "hour": hourly_distribution(master).repartition(1).sortWithinPartitions("hour"),
     }

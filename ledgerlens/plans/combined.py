@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from ledgerlens.operators import reports
-from ledgerlens.operators.master import master_aggregate
+from ledgerlens.operators.master import master_aggregate, single_transactions
 from ledgerlens.operators.validate import validation_counts
 from ledgerlens.plans.inputs import all_sources_valid, feed_typed, ledger_typed, typed_records
 
@@ -23,4 +23,4 @@ def combined_master(spark, base_dir):
 
 def combined_kpi_summary(spark, base_dir):
     """The headline KPI row over all three sources together."""
-    return reports.kpi_summary(combined_master(spark, base_dir))
+    return reports.kpi_summary(single_transactions(all_sources_valid(spark, base_dir)))

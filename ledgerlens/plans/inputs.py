@@ -25,10 +25,9 @@ def typed_valid(spark: SparkSession, base_dir: str) -> DataFrame:
 def feed_typed(spark: SparkSession, base_dir: str, keep: tuple[str, ...] = ()) -> DataFrame:
     """Every feed line typed: ``<keep>`` plus transaction columns, nulls where unreadable.
 
-    Only ``value`` and the ``keep`` columns are read, and they are chosen
-    before the scan is spread, so nothing else travels.
+    Only ``value`` and the ``keep`` columns are read.
     """
-    feed = load_table(spark, base_dir, "wire_feed", list(dict.fromkeys(["value", *keep])), parse_heavy=True)
+    feed = load_table(spark, base_dir, "wire_feed", list(dict.fromkeys(["value", *keep])))
     return typed_fields(split_feed_lines(feed, keep=keep), keep=keep, brazilian_amounts=False)
 
 
@@ -38,7 +37,7 @@ def feed_valid(spark: SparkSession, base_dir: str, keep: tuple[str, ...] = ()) -
 
 def ledger_typed(spark: SparkSession, base_dir: str, keep: tuple[str, ...] = ()) -> DataFrame:
     """Every statement record typed: ``file_id, line_no, <keep>`` plus transaction columns."""
-    lines = load_table(spark, base_dir, "ledger_lines", ["file_id", "line_no", "line", *keep], parse_heavy=True)
+    lines = load_table(spark, base_dir, "ledger_lines", ["file_id", "line_no", "line", *keep])
     records = ledger_records(lines, keep=keep)
     return typed_fields(records, keep=("file_id", "line_no", *keep), brazilian_amounts=True)
 

@@ -6,21 +6,20 @@ from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlens.operators import reports
-from ledgerlens.operators.master import master_aggregate
+from ledgerlens.operators.master import master_aggregate, single_transactions
 from ledgerlens.operators.ordering import with_position
 from ledgerlens.operators.quality import file_quality
 from ledgerlens.operators.validate import keep_rejected
 from ledgerlens.plans.inputs import ledger_typed, ledger_valid
 from ledgerlens.sinks import append_table, write_table
-from ledgerlens.sources.ledger import encode_wire, ledger_records, normalized_amounts
-from ledgerlens.tables import load_table, scratch_dir, spread
+from ledgerlens.sources.ledger import encode_wire, ledger_records, normalized_amounts, record_lines
+from ledgerlens.tables import load_table, scratch_dir
 
 TYPED_LAYOUT = ["file_id", "line_no", "txn_id", "amount", "txn_date", "hour", "institution", "txn_type"]
 
 
 def _records(spark: SparkSession, base_dir: str, keep: tuple[str, ...] = ()):
-    return ledger_records(load_table(spark, base_dir, "ledger_lines", ["file_id", "line_no", "line", *keep],
-                                     parse_heavy=True), keep=keep)
+    return ledger_records(load_table(spark, base_dir, "ledger_lines", ["file_id", "line_no", "line", *keep]), keep=keep)
 
 
 def statement_records(spark, base_dir):
@@ -55,15 +54,15 @@ def statement_master(spark, base_dir):
 
 
 def statement_monthly_series(spark, base_dir):
-    return reports.monthly_series(statement_master(spark, base_dir))
+    return reports.monthly_series(single_transactions(ledger_valid(spark, base_dir)))
 
 
 def statement_institution_ranking(spark, base_dir):
-    return reports.institution_ranking(statement_master(spark, base_dir))
+    return reports.institution_ranking(single_transactions(ledger_valid(spark, base_dir)))
 
 
 def statement_hourly_series(spark, base_dir):
-    return reports.hourly_series(statement_master(spark, base_dir))
+    return reports.hourly_series(single_transactions(ledger_valid(spark, base_dir)))
 
 
 def rejected_statement_rows(spark, base_dir):
@@ -84,15 +83,15 @@ def replay_statements_as_feed(spark, base_dir, feed_dir: str | None = None):
     are written as text into ``feed_dir`` in that order (part files follow
     the order) and returned with their 1-based ``position``.
     """
-    keep = ("file_name", "modified_at", "_seq")
     # A sequence number taken at the scan, before any shuffle, tells identical
     # copies apart, so a group of copies too large for one task is still
     # split across range partitions.
     raw = load_table(spark, base_dir, "ledger_lines", ["file_id", "line_no", "line", "file_name", "modified_at"])
-    lines = spread(raw.withColumn("_seq", F.monotonically_increasing_id()))
-    encoded = encode_wire(ledger_records(lines, keep=keep), keep=keep)
+    lines = record_lines(raw.withColumn("_seq", F.monotonically_increasing_id()))
     order = [F.col("modified_at"), F.col("file_name"), F.col("line_no"), F.col("file_id"), F.col("_seq")]
-    positioned = with_position(encoded, order).select("position", "file_id", "line_no", "value")
+    # Lines take their positions as they are and are parsed once, afterwards.
+    records = ledger_records(with_position(lines, order), keep=("position",))
+    positioned = encode_wire(records, keep=("position",)).select("position", "file_id", "line_no", "value")
     # Positions come range-partitioned and sorted, so part files follow replay order.
     # The feed folder must be new; nothing already there is replaced.
     target = feed_dir or f"{scratch_dir(spark, 'replayed-feed')}/lines"

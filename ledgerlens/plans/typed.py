@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from ledgerlens.functions.dates import month_key
 from ledgerlens.operators import reports
 from ledgerlens.operators.display import kpi_cards_of, ranking_labels_of
-from ledgerlens.operators.master import group_count, master_aggregate
+from ledgerlens.operators.master import group_count, master_aggregate, single_transactions
 from ledgerlens.operators.quality import name_variants
 from ledgerlens.plans.inputs import typed_records, typed_valid
 
@@ -30,39 +30,39 @@ def booking_months(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def typed_grand_totals(spark, base_dir):
-    return reports.grand_totals(typed_master(spark, base_dir))
+    return reports.grand_totals(single_transactions(typed_valid(spark, base_dir)))
 
 
 def typed_average_ticket(spark, base_dir):
-    return reports.average_ticket(typed_master(spark, base_dir))
+    return reports.average_ticket(single_transactions(typed_valid(spark, base_dir)))
 
 
 def typed_amount_extremes(spark, base_dir):
-    return reports.amount_extremes(typed_master(spark, base_dir))
+    return reports.amount_extremes(single_transactions(typed_valid(spark, base_dir)))
 
 
 def typed_peak_hour(spark, base_dir):
-    return reports.peak_hour(typed_master(spark, base_dir))
+    return reports.peak_hour(single_transactions(typed_valid(spark, base_dir)))
 
 
 def typed_top_type(spark, base_dir):
-    return reports.top_type(typed_master(spark, base_dir))
+    return reports.top_type(single_transactions(typed_valid(spark, base_dir)))
 
 
 def typed_kpi_summary(spark, base_dir):
-    return reports.kpi_summary(typed_master(spark, base_dir))
+    return reports.kpi_summary(single_transactions(typed_valid(spark, base_dir)))
 
 
 def typed_monthly_summary(spark, base_dir):
-    return reports.monthly_summary(typed_master(spark, base_dir))
+    return reports.monthly_summary(single_transactions(typed_valid(spark, base_dir)))
 
 
 def typed_institution_totals(spark, base_dir):
-    return reports.institution_totals(typed_master(spark, base_dir))
+    return reports.institution_totals(single_transactions(typed_valid(spark, base_dir)))
 
 
 def typed_hourly_distribution(spark, base_dir):
-    return reports.hourly_distribution(typed_master(spark, base_dir))
+    return reports.hourly_distribution(single_transactions(typed_valid(spark, base_dir)))
 
 
 def typed_group_count(spark, base_dir):
@@ -70,27 +70,27 @@ def typed_group_count(spark, base_dir):
 
 
 def typed_institution_ranking(spark, base_dir):
-    return reports.institution_ranking(typed_master(spark, base_dir))
+    return reports.institution_ranking(single_transactions(typed_valid(spark, base_dir)))
 
 
 def typed_hourly_series(spark, base_dir):
-    return reports.hourly_series(typed_master(spark, base_dir))
+    return reports.hourly_series(single_transactions(typed_valid(spark, base_dir)))
 
 
 def typed_monthly_series(spark, base_dir):
-    return reports.monthly_series(typed_master(spark, base_dir))
+    return reports.monthly_series(single_transactions(typed_valid(spark, base_dir)))
 
 
 def typed_kpi_cards(spark, base_dir):
     """The seven dashboard card strings of the typed table's KPI row."""
-    return kpi_cards_of(reports.kpi_summary(typed_master(spark, base_dir)))
+    return kpi_cards_of(reports.kpi_summary(single_transactions(typed_valid(spark, base_dir))))
 
 
 def typed_ranking_labels(spark, base_dir):
     """The institution ranking with currency labels, ordered by the number."""
-    return ranking_labels_of(reports.institution_ranking(typed_master(spark, base_dir)))
+    return ranking_labels_of(reports.institution_ranking(single_transactions(typed_valid(spark, base_dir))))
 
 
 def institution_name_variants(spark, base_dir):
     """Institutions whose names differ only by case, blanks or Unicode form, per spelling."""
-    return name_variants(typed_master(spark, base_dir))
+    return name_variants(single_transactions(typed_valid(spark, base_dir)))

@@ -9,7 +9,7 @@ from ledgerlens.functions.amounts import parse_amount
 from ledgerlens.functions.dates import month_key, parse_day_first_date
 from ledgerlens.functions.hours import hour_of
 from ledgerlens.operators import reports
-from ledgerlens.operators.master import master_aggregate
+from ledgerlens.operators.master import master_aggregate, single_transactions
 from ledgerlens.operators.quality import arrival_lag
 from ledgerlens.operators.validate import keep_rejected
 from ledgerlens.plans.inputs import feed_typed, feed_valid
@@ -19,7 +19,7 @@ from ledgerlens.tables import load_table, scratch_dir
 
 
 def _fields(spark: SparkSession, base_dir: str) -> DataFrame:
-    return split_feed_lines(load_table(spark, base_dir, "wire_feed", ["seq", "value"], parse_heavy=True))
+    return split_feed_lines(load_table(spark, base_dir, "wire_feed", ["seq", "value"]))
 
 
 def feed_fields(spark, base_dir):
@@ -55,19 +55,19 @@ def feed_master(spark, base_dir):
 
 
 def feed_kpi_summary(spark, base_dir):
-    return reports.kpi_summary(feed_master(spark, base_dir))
+    return reports.kpi_summary(single_transactions(feed_valid(spark, base_dir)))
 
 
 def feed_monthly_series(spark, base_dir):
-    return reports.monthly_series(feed_master(spark, base_dir))
+    return reports.monthly_series(single_transactions(feed_valid(spark, base_dir)))
 
 
 def feed_institution_ranking(spark, base_dir):
-    return reports.institution_ranking(feed_master(spark, base_dir))
+    return reports.institution_ranking(single_transactions(feed_valid(spark, base_dir)))
 
 
 def feed_hourly_series(spark, base_dir):
-    return reports.hourly_series(feed_master(spark, base_dir))
+    return reports.hourly_series(single_transactions(feed_valid(spark, base_dir)))
 
 
 def rejected_feed_rows(spark, base_dir):

@@ -4,7 +4,7 @@ Two physical layouts carry the same records:
 
 * a *line table* with one row per physical line (``file_id``, ``line_no``,
   ``line`` and file metadata), as files land in a lake, and
-* a folder of ``.csv`` files read directly with Spark's CSV reader.
+* a folder of ``.csv`` files, of which Spark's reader takes whole lines.
 
 Both skip each file's header (line 0) and blank lines, parse every other line
 as one CSV record with an explicit all-string six-field schema, and give ''
@@ -17,14 +17,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlens.functions.amounts import normalize_brazilian_amount
-from ledgerlens.functions.csv_text import CSV_OPTIONS, FILE_MAX_COLUMNS, csv_record, strip_carriage_return
+from ledgerlens.functions.csv_text import WHOLE_LINES, csv_record, strip_carriage_return
 from ledgerlens.schemas import RAW_FIELDS, RAW_RECORD
+from ledgerlens.sources.wire import NO_AGE_LIMIT
 
 
 def _filled_fields(struct_col: str) -> list:
     return [F.coalesce(F.col(f"{struct_col}.{name}"), F.lit("")).alias(name) for name in RAW_FIELDS]
 
 
+def record_lines(lines: DataFrame) -> DataFrame:
+    """The lines of a line table that hold records: no headers (line 0) and no blank lines."""
+    return lines.where((F.col("line_no") != 0) & (strip_carriage_return(F.col("line")) != ""))
+
+
 def ledger_records(lines: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Records of a line table: ``file_id, line_no, <keep...>, <six text fields>``.
 
@@ -32,45 +38,35 @@ def ledger_records(lines: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     carriage return is removed is blank.  Both are skipped.  Repeated lines
     stay repeated.
     """
-    body = lines.where((F.col("line_no") != 0) & (strip_carriage_return(F.col("line")) != ""))
-    parsed = body.select("file_id", "line_no", *keep, csv_record(F.col("line"), RAW_RECORD).alias("_rec"))
+    parsed = record_lines(lines).select("file_id", "line_no", *keep, csv_record(F.col("line"), RAW_RECORD).alias("_rec"))
     return parsed.select("file_id", "line_no", *keep, *_filled_fields("_rec"))
 
 
 def read_ledger_files(spark: SparkSession, path: str) -> DataFrame:
-    """Records of a folder of statement CSV files, with each file's path and time.
-
-    Spark's reader drops each file's first line as its header and skips blank
-    lines; missing fields become ''.
-    """
-    df = (spark.read.schema(RAW_RECORD).options(**CSV_OPTIONS).option("header", "true")
-          .option("maxColumns", FILE_MAX_COLUMNS).csv(path))
-    return _with_file_metadata(df)
+    """Records of a folder of statement CSV files, with each file's path and time."""
+    return _file_records(spark.read.schema("line string").options(**WHOLE_LINES).csv(path))
 
 
 def stream_ledger_files(spark: SparkSession, path: str, max_files_per_trigger: int = 1,
-                        max_file_age: str = "3650d") -> DataFrame:
+                        max_file_age: str = NO_AGE_LIMIT) -> DataFrame:
     """Streaming records of a statement-file folder, oldest files first.
 
     At most ``max_files_per_trigger`` files enter each micro-batch; the
     checkpoint of the consuming query remembers which files were consumed.
-    Statement files keep their own modification times, which can lie years
-    apart, so files up to ``max_file_age`` behind the newest stay eligible
-    after a restart (the source's default is a week).
+    Files of any age count, however late they land, unless ``max_file_age``
+    limits how far they may lie behind the newest.
     """
-    df = (spark.readStream.schema(RAW_RECORD).options(**CSV_OPTIONS).option("header", "true")
-          .option("maxColumns", FILE_MAX_COLUMNS).option("maxFilesPerTrigger", max_files_per_trigger)
-          .option("latestFirst", "false").option("maxFileAge", max_file_age)
-          .csv(path))
-    return _with_file_metadata(df)
-
-
-def _with_file_metadata(df: DataFrame) -> DataFrame:
-    return df.select(
-        F.col("_metadata.file_path").alias("file_name"),
-        F.col("_metadata.file_modification_time").alias("modified_at"),
-        *[F.coalesce(F.col(name), F.lit("")).alias(name) for name in RAW_FIELDS],
-    )
+    return _file_records(spark.readStream.schema("line string").options(**WHOLE_LINES)
+                         .option("maxFilesPerTrigger", max_files_per_trigger).option("latestFirst", "false")
+                         .option("maxFileAge", max_file_age).csv(path))
+
+
+def _file_records(lines: DataFrame) -> DataFrame:
+    """Whole lines parsed as those of a line table are; the reader has dropped headers and empty lines."""
+    body = lines.where(strip_carriage_return(F.col("line")) != "").select(
+        F.col("_metadata.file_path").alias("file_name"), F.col("_metadata.file_modification_time").alias("modified_at"),
+        csv_record(F.col("line"), RAW_RECORD).alias("_rec"))
+    return body.select("file_name", "modified_at", *_filled_fields("_rec"))
 
 
 def normalized_amounts(records: DataFrame) -> DataFrame:

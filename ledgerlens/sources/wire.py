@@ -7,6 +7,9 @@ from pyspark.sql import functions as F
 
 from ledgerlens.schemas import RAW_FIELDS
 
+#: A century: longer than any file has existed.
+NO_AGE_LIMIT = "36500d"
+
 
 def split_feed_lines(feed: DataFrame, keep: tuple[str, ...] = ("seq",)) -> DataFrame:
     """Split ``value`` at every ';' into the six positional text fields.
@@ -20,21 +23,21 @@ def split_feed_lines(feed: DataFrame, keep: tuple[str, ...] = ("seq",)) -> DataF
 
 
 def stream_feed_lines(spark: SparkSession, path: str, fmt: str = "text",
-                      max_files_per_trigger: int | None = None, max_file_age: str | None = None,
+                      max_files_per_trigger: int | None = None, max_file_age: str = NO_AGE_LIMIT,
                       **options: str) -> DataFrame:
     """An unbounded stream of feed lines as one ``value`` text column.
 
     ``fmt`` is ``text`` (one line per row of files landing in ``path``),
     ``parquet`` (files with a ``value`` column) or ``socket`` (``host`` and
     ``port`` options; it cannot replay after a restart, so prefer files).
-    ``max_file_age`` widens the source's window (a week by default) for files
-    that land with old modification times; a wide window keeps more file
-    names in the source's memory, so the default suits a steady feed.
+    Files of any age count, however late they land.  The source remembers the
+    names of all files it has read; where old files never arrive late, a
+    ``max_file_age`` (behind the newest file) lets it forget them.
     """
     reader = spark.readStream
     if max_files_per_trigger is not None and fmt != "socket":
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    if max_file_age is not None and fmt != "socket":
+    if fmt != "socket":
         reader = reader.option("maxFileAge", max_file_age)
     reader = reader.options(**options)
     if fmt == "text":

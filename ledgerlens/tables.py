@@ -10,33 +10,17 @@ from pyspark.sql import functions as F
 
 
 def load_table(spark: SparkSession, base_dir: str, name: str, columns: list[str] | None = None,
-               parse_heavy: bool = False) -> DataFrame:
+               partitions: int | None = None) -> DataFrame:
     """Read table ``name`` stored as ``<base_dir>/<name>.parquet``, keeping ``columns``.
 
-    ``parse_heavy`` marks tables of raw text lines whose rows are parsed one
-    by one; an input too coarse to use the cluster is then spread out first
-    (see :func:`spread`).  Typed tables are aggregated straight off the scan.
+    ``partitions`` deals the rows out anew before anything else happens to
+    them: worth its shuffle only for a table stored in too few row groups to
+    use the cluster.
     """
     df = spark.read.parquet(f"{base_dir.rstrip('/')}/{name}.parquet")
     if columns is not None:
         df = df.select(*columns)
-    return spread(df) if parse_heavy else df
-
-
-def spread(df: DataFrame) -> DataFrame:
-    """Spread a scan with fewer tasks than the cluster has cores over all of them.
-
-    A table stored as one large row group scans in a single task, which
-    would then parse and pre-aggregate every row alone.  Such inputs are
-    round-robin repartitioned to the default parallelism.  A large table
-    already scans in many tasks and is returned as it is, so no shuffle is
-    added where the data is big.  Filters and column pruning still reach the
-    scan through the repartition.
-    """
-    target = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= target:
-        return df
-    return df.repartition(target)
+    return df.repartition(partitions) if partitions else df
 
 
 def checkpoint_root(spark: SparkSession) -> str:

@@ -1,5 +1,7 @@
 """Physical plans: no Python UDFs, pruned scans with pushed filters, map-side aggregation."""
 
+import re
+
 from ledgerlens.plans import ledger, typed, wire
 from tests.conftest import data_dir
 
@@ -39,10 +41,16 @@ def test_each_line_is_parsed_once(spark):
     assert feed.count("split(value") == 1
 
 
-def test_parsing_runs_after_the_spread(spark):
-    plan = _plan(ledger.statement_transactions(spark, data_dir("sf0.001")))
-    scan_side = plan[plan.index("RoundRobinPartitioning"):]
-    assert "from_csv(" not in scan_side
+def test_single_reports_shuffle_on_their_own_key(spark):
+    plan = _plan(typed.typed_monthly_summary(spark, data_dir("sf0.001")))
+    assert plan.count("Exchange hashpartitioning(month") == 1 and plan.count("Exchange") == 1
+
+
+def test_snapshot_scans_read_only_the_wanted_report(spark):
+    from ledgerlens.plans import snapshots
+
+    plan = _plan(snapshots.published_kpis(spark, data_dir("sf0.001")))
+    assert len(set(re.findall(r"report#\d+ = kpis", plan))) == plan.count("FileScan parquet") == 2
 
 
 def test_retention_limits_each_run_before_the_shuffle(spark):
