@@ -74,7 +74,8 @@ def _visit(k: int, width: int):
         parts = [empty]
         for query, vector, nodes in zip(queries.id, asked, found):
             nodes = nodes[nodes >= 0]
-            scores = vectors[nodes] @ vector
+            # Summed row by row: equal vectors get equal scores in every shard, so ties go by id.
+            scores = (vectors[nodes] * vector).sum(axis=1)
             # The smallest ids of each node are enough: one may be the query itself.
             own = [ids[first[n]:min(first[n + 1], first[n] + k + 1)] for n in nodes]
             part = pd.DataFrame({"query_id": query, "vec_id": np.concatenate(own),
