@@ -16,12 +16,13 @@ from ledgerlens.operators.ordering import report_position, with_position
 _BY_HOUR, _BY_TYPE, _OVERALL = 1, 2, 3
 
 
-def _headline_parts(master: DataFrame) -> DataFrame:
-    """Overall sums plus per-hour and per-type counts, from one row per hour and type."""
-    fine = master.groupBy("hour", "txn_type").agg(
+def _headline_parts(master: DataFrame, keys: tuple[str, ...]) -> DataFrame:
+    """Per ``keys``: overall sums plus per-hour and per-type counts, from one row per hour and type."""
+    fine = master.groupBy(*keys, "hour", "txn_type").agg(
         F.sum("total_amount").alias("total_amount"), F.sum("txn_count").alias("txn_count"),
         F.max("max_amount").alias("max_amount"), F.min("min_amount").alias("min_amount"))
-    return fine.groupingSets([["hour"], ["txn_type"], []], "hour", "txn_type").agg(
+    sets = [[*keys, "hour"], [*keys, "txn_type"], [*keys]]
+    return fine.groupingSets(sets, *keys, "hour", "txn_type").agg(
         F.grouping_id().alias("_set"),
         F.sum("total_amount").alias("_total"),
         F.sum("txn_count").alias("_count"),
@@ -40,14 +41,14 @@ def _overall(col: str) -> Column:
     return F.when(F.col("_set") == _OVERALL, F.col(col))
 
 
-def headline(master: DataFrame) -> DataFrame:
-    """Always one row: exact total, count, extremes, average, peak hour and top type.
+def headline(master: DataFrame, keys: tuple[str, ...] = ()) -> DataFrame:
+    """One row, or one per ``keys``: exact total, count, extremes, average, peak hour and top type.
 
     ``total_amount`` stays decimal here; ``txn_count`` is 0 and the money
     columns null when the master is empty.
     """
-    parts = _headline_parts(master)
-    row = parts.agg(
+    parts = _headline_parts(master, keys)
+    row = parts.groupBy(*keys).agg(
         F.sum(_overall("_total")).alias("total_amount"),
         F.coalesce(F.sum(_overall("_count")), F.lit(0).cast("long")).alias("txn_count"),
         F.max(_overall("_max")).alias("max_amount"),
@@ -87,9 +88,10 @@ def top_type(master: DataFrame) -> DataFrame:
     return by_type.agg(F.min_by("txn_type", F.struct(-F.col("_count"), F.col("txn_type"))).alias("top_type"))
 
 
-def kpi_summary(master: DataFrame) -> DataFrame:
-    """The headline KPI report: one row, or none when nothing is counted."""
-    return headline(master).where(F.col("txn_count") > 0).select(
+def kpi_summary(master: DataFrame, keys: tuple[str, ...] = ()) -> DataFrame:
+    """The headline KPI report: one row (with ``keys``, one for each), or none when nothing is counted."""
+    return headline(master, keys).where(F.col("txn_count") > 0).select(
+        *keys,
         F.col("total_amount").cast("double").alias("total_amount"),
         "txn_count",
         "avg_amount",

@@ -3,9 +3,12 @@
 from __future__ import annotations
 
 from ledgerlens.operators import reports
+from ledgerlens.operators.comparisons import reconcile
 from ledgerlens.operators.master import master_aggregate, single_transactions
 from ledgerlens.operators.validate import validation_counts
-from ledgerlens.plans.inputs import all_sources_valid, feed_typed, ledger_typed, typed_records
+from ledgerlens.plans.inputs import (
+    all_sources_valid, feed_typed, feed_valid, ledger_typed, ledger_valid, typed_records,
+)
 
 
 def validation_report(spark, base_dir):
@@ -24,3 +27,8 @@ def combined_master(spark, base_dir):
 def combined_kpi_summary(spark, base_dir):
     """The headline KPI row over all three sources together."""
     return reports.kpi_summary(single_transactions(all_sources_valid(spark, base_dir)))
+
+
+def feed_statement_reconciliation(spark, base_dir):
+    """Where the live feed and the statement files disagree, per month and institution."""
+    return reconcile(feed_valid(spark, base_dir), ledger_valid(spark, base_dir))

@@ -31,3 +31,15 @@ VALIDATION_SUMMARY_SQL = " UNION ALL ".join([
     _counts("wire_feed", FEED_TYPED),
     _counts("ledger_lines", LEDGER_TYPED),
 ])
+
+FEED_STATEMENT_RECONCILIATION_SQL = f"""
+SELECT month, institution, feed_count, statement_count, feed_count - statement_count AS count_gap,
+       feed_total, statement_total, CAST(feed_total - statement_total AS DECIMAL(28,2)) AS total_gap
+FROM (SELECT month, institution, COUNT(*) FILTER (WHERE fed) AS feed_count,
+             COUNT(*) FILTER (WHERE NOT fed) AS statement_count,
+             CAST(COALESCE(SUM(amount) FILTER (WHERE fed), 0) AS DECIMAL(28,2)) AS feed_total,
+             CAST(COALESCE(SUM(amount) FILTER (WHERE NOT fed), 0) AS DECIMAL(28,2)) AS statement_total
+      FROM (SELECT month, institution, amount, true AS fed FROM ({valid_of(FEED_TYPED)})
+            UNION ALL SELECT month, institution, amount, false FROM ({valid_of(LEDGER_TYPED)}))
+      GROUP BY month, institution)
+"""

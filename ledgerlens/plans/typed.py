@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlens.functions.dates import month_key
-from ledgerlens.operators import reports
+from ledgerlens.operators import comparisons, reports
 from ledgerlens.operators.display import kpi_cards_of, ranking_labels_of
 from ledgerlens.operators.master import group_count, master_aggregate, single_transactions
 from ledgerlens.operators.quality import name_variants
@@ -94,3 +94,18 @@ def typed_ranking_labels(spark, base_dir):
 def institution_name_variants(spark, base_dir):
     """Institutions whose names differ only by case, blanks or Unicode form, per spelling."""
     return name_variants(single_transactions(typed_valid(spark, base_dir)))
+
+
+def institution_rank_movement(spark, base_dir):
+    """Each month's institution ranking and how far each climbed or fell since the month before."""
+    return comparisons.rank_movement(typed_valid(spark, base_dir))
+
+
+def kpi_drilldown(spark, base_dir):
+    """The KPI row for everything, each month, each institution and each institution in each month."""
+    return comparisons.kpi_choices(typed_master(spark, base_dir))
+
+
+def ticket_percentiles(spark, base_dir):
+    """Typical and high amounts per month and payment type, which rare huge transfers do not distort."""
+    return comparisons.ticket_percentiles(typed_valid(spark, base_dir))

@@ -70,3 +70,35 @@ g AS (SELECT k, arg_min(institution, (-txn_count, institution)) AS canonical, CO
 SELECT g.canonical, n.institution, n.txn_count, CAST(n.total AS DOUBLE) AS total_amount, g.variant_count
 FROM n JOIN g ON n.k = g.k
 """
+
+INSTITUTION_RANK_MOVEMENT_SQL = f"""
+WITH t AS (SELECT month, institution, SUM(amount) AS total FROM ({TYPED_VALID})
+           WHERE institution IS NOT NULL GROUP BY month, institution),
+r AS (SELECT *, ROW_NUMBER() OVER (PARTITION BY month ORDER BY total DESC, institution) AS position FROM t)
+SELECT r.month, CAST(r.position AS INTEGER) AS position, r.institution, CAST(r.total AS DECIMAL(28,2)) AS total_amount,
+       CAST(p.position AS INTEGER) AS previous_position, CAST(p.position - r.position AS INTEGER) AS movement,
+       CAST(r.total - p.total AS DECIMAL(28,2)) AS total_change
+FROM r LEFT JOIN r AS p ON p.institution = r.institution
+  AND CAST(p.month || '-01' AS DATE) + INTERVAL 1 MONTH = CAST(r.month || '-01' AS DATE)
+"""
+
+KPI_DRILLDOWN_SQL = f"""
+WITH v AS ({TYPED_VALID}),
+c AS (SELECT 'all' AS level, NULL AS m, NULL AS i, * FROM v
+      UNION ALL SELECT 'month', month, NULL, * FROM v
+      UNION ALL SELECT 'institution', NULL, institution, * FROM v WHERE institution IS NOT NULL
+      UNION ALL SELECT 'month_institution', month, institution, * FROM v WHERE institution IS NOT NULL),
+t AS (SELECT level, m, i, CAST(SUM(amount) AS DOUBLE) AS total, COUNT(txn_id) AS n, MAX(amount) AS hi, MIN(amount) AS lo
+      FROM c GROUP BY level, m, i),
+h AS (SELECT level, m, i, hour, ROW_NUMBER() OVER (PARTITION BY level, m, i ORDER BY COUNT(txn_id) DESC, hour) AS r
+      FROM c WHERE hour IS NOT NULL GROUP BY level, m, i, hour),
+y AS (SELECT level, m, i, txn_type,
+             ROW_NUMBER() OVER (PARTITION BY level, m, i ORDER BY COUNT(txn_id) DESC, txn_type) AS r
+      FROM c WHERE txn_type IS NOT NULL GROUP BY level, m, i, txn_type)
+SELECT t.level, t.m AS month, t.i AS institution, total AS total_amount, n AS txn_count, total / n AS avg_amount,
+       CAST(hi AS DOUBLE) AS max_amount, CAST(lo AS DOUBLE) AS min_amount, hour AS peak_hour, txn_type AS top_type
+FROM t
+LEFT JOIN h ON h.r = 1 AND h.level = t.level AND h.m IS NOT DISTINCT FROM t.m AND h.i IS NOT DISTINCT FROM t.i
+LEFT JOIN y ON y.r = 1 AND y.level = t.level AND y.m IS NOT DISTINCT FROM t.m AND y.i IS NOT DISTINCT FROM t.i
+WHERE n > 0
+"""
