@@ -74,11 +74,8 @@ class PieceMemory(dict):
         spelt = (word.lower() if self._lower else word).encode().decode("latin-1").translate(_BYTE_ALPHABET)
         return [token.id for token in self._model.tokenize(spelt)] + self._stops[stop]
 
-    def learn(self, pieces: set[str]) -> None:
-        """Afterwards every one of ``pieces`` can be looked up."""
-        new = pieces.difference(self)
-        if len(self) + len(new) > REMEMBERED_PIECES:
+    def __missing__(self, piece: str):
+        if len(self) >= REMEMBERED_PIECES:
             self.clear()
-            new = pieces
-        for piece in new:
-            self[piece] = self._of_ids(self._ids(piece))
+        made = self[piece] = self._of_ids(self._ids(piece))
+        return made

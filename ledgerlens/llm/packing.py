@@ -126,7 +126,6 @@ def document_pieces(docs: DataFrame, tokenizer_path: str, end_id: int = 1, capac
             row = 0
             for texts in batches_of_bytes(t.as_py() or "" for t in batch.column(1)):
                 words = [t.replace("\n", " ").split(" ") for t in texts]
-                known.learn(set().union(*words))
                 cut = []
                 for own in words:
                     ids = b"".join([*map(known.__getitem__, own), last])

@@ -18,7 +18,6 @@ from ledgerlens.llm.encoding import PieceMemory, batches_of_bytes, safe_pieces
 def _counts(texts: list[str], lengths: PieceMemory) -> list[int]:
     cut = [safe_pieces(text) for text in texts]
     pieces = list(chain.from_iterable(cut))
-    lengths.learn(set(pieces))
     running = np.concatenate([[0], np.cumsum(np.fromiter(map(lengths.__getitem__, pieces), np.int64, len(pieces)))])
     ends = np.cumsum([len(p) for p in cut])
     return np.diff(running[np.concatenate([[0], ends])]).tolist()
