@@ -2,16 +2,19 @@
 
 Texts are made canonical before hashing: case, punctuation, white space,
 copyright lines and equivalent spellings no longer matter.  A document is
-looked up as a whole and line by line, since licences are often given as a
-one-line notice.  Spark expressions only.
+looked up as a whole, by line and by paragraph, since licences are often
+given as a short notice.  A notice inside a longer line or paragraph is not
+found.  Spark expressions only.
 """
 
 from __future__ import annotations
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlens.llm.columns import once
+from ledgerlens.llm.license_table import license_notices, license_texts, wordings
 
 # Spellings that count as equal, from the public SPDX matching guidelines.
 EQUIVALENT_SPELLINGS = {
@@ -42,26 +45,20 @@ INDIRECT, OR CONSEQUENTIAL DAMAGES OR ANY DAMAGES WHATSOEVER RESULTING FROM LOSS
 ACTION OF CONTRACT, NEGLIGENCE OR OTHER TORTIOUS ACTION, ARISING OUT OF OR IN CONNECTION WITH THE USE OR PERFORMANCE OF
 THIS SOFTWARE."""
 
-# Licence texts and common one-line notices, by SPDX identifier.
-KNOWN_LICENSES = [
-    ("MIT", MIT), ("MIT", "MIT License\n" + MIT), ("ISC", ISC), ("ISC", "ISC License\n" + ISC),
-    ("MIT", "Released under the MIT License."), ("MIT", "Licensed under the MIT License."),
-    ("MIT", "This project is licensed under the MIT License."),
-    ("Apache-2.0", "Licensed under the Apache License, Version 2.0."),
-    ("Apache-2.0", "Released under the Apache License, Version 2.0."),
-    ("GPL-3.0-only", "This work is licensed under the GNU General Public License, version 3."),
-    ("GPL-2.0-only", "This work is licensed under the GNU General Public License, version 2."),
-    ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0."), ("CC-BY-4.0", "Licensed under CC BY 4.0."),
-    ("CC-BY-SA-4.0", "Licensed under CC BY-SA 4.0."), ("CC0-1.0", "Released under CC0 1.0."),
-]
-
-_COPYRIGHT_LINE = r"(?m)^[^\p{L}\n]*(?:copyright(?! (?:notice|holder))|\(c\)|©)[^\n]*$"
+# What may follow "copyright" or "(c)" at the start of a line that is part of a sentence, not a copyright line.
+_RUNNING_TEXT = (r"(?:notices?|holders?|owners?|ownership|licen[sc]es?|laws?|treaty|permission|statement|disclaimers?|"
+                 r"interests?|doctrines|patent|line|like|on|are|if|and|or|of|also|those|resulting|the software)\b")
+_COPYRIGHT_LINE = (r"(?m)^[^\p{L}\p{N}\n]*(?:copyright\b(?=[^\n]*[\p{L}\p{N}])(?![^\p{L}\p{N}\n]+" + _RUNNING_TEXT +
+                   r")|\(c\)(?! *(?:you|under|the licen[sc]es|representations)\b)|©)[^\n]*$"
+                   r"|\ball rights reserved\b")
+# In a canonical text: the clause against endorsements names other holders in each copy.
+_OWN_TO_COPIES = r"\ball rights reserved\b ?|\bneither the names? (?:of )?.{1,200}? nor the names of (?:its|the|any) "
 
 
 def canonical_lines(text: Column) -> Column:
     """The text's lines in canonical form; copyright lines and lines without words become empty."""
     plain = F.regexp_replace(F.lower(F.coalesce(text, F.lit(""))), _COPYRIGHT_LINE, "")
-    plain = F.concat(F.lit(" "), F.regexp_replace(plain, r"[^\p{L}\p{N}\n]+", " "), F.lit(" "))
+    plain = F.concat(F.lit(" "), F.regexp_replace(plain, r"(?:\bhttps?://|[^\p{L}\p{N}\n])+", " "), F.lit(" "))
 
     def respelt(line: Column) -> Column:
         standard = line
@@ -73,22 +70,33 @@ def canonical_lines(text: Column) -> Column:
 
 
 def license_digests(text: Column) -> Column:
-    """``{digest, whole}`` of the whole canonical text and of each of its lines, texts without words left out."""
+    """``{digest, whole}`` of the whole canonical text and of each of its lines and paragraphs.
+
+    Lines without words end a paragraph.
+    """
 
     def digests(lines: Column) -> Column:
         whole = F.array_join(F.filter(lines, lambda line: line != ""), " ")
+        whole = F.trim(F.regexp_replace(whole, _OWN_TO_COPIES, ""))
+        paragraphs = F.transform(F.split(F.array_join(lines, "\n"), "\n{2,}"),
+                                 lambda paragraph: F.trim(F.translate(paragraph, "\n", " ")))
         return F.concat(
             F.array(F.struct(F.xxhash64(whole).alias("digest"), F.lit(True).alias("whole"))),
-            F.transform(F.array_distinct(lines), lambda line: F.struct(F.xxhash64(line).alias("digest"),
-                                                                       F.lit(False).alias("whole"))))
+            F.transform(F.array_union(lines, paragraphs), lambda part: F.struct(F.xxhash64(part).alias("digest"),
+                                                                                F.lit(False).alias("whole"))))
 
     return once(canonical_lines(text), digests)
 
 
 def known_licenses(spark: SparkSession, texts: list[tuple[str, str]] | None = None) -> DataFrame:
-    """``license, text`` rows of the built-in licences or of ``texts``."""
-    rows = [F.struct(F.lit(name).alias("license"), F.lit(text).alias("text")) for name, text in texts or KNOWN_LICENSES]
-    return spark.range(1).select(F.explode(F.array(*rows)).alias("known")).select("known.*")
+    """``license, text`` rows of the built-in licences and notices or of ``texts``."""
+    if texts is None:
+        stored = license_texts() | {"MIT": "MIT License\n\n" + MIT, "ISC": "ISC License\n\n" + ISC}
+        texts = [(license, wording) for license, text in stored.items() for wording in wordings(text)]
+        texts += [*license_notices(), ("MIT", MIT.partition("\nThe above")[0]), ("ISC", ISC.partition("\nTHE SOFT")[0])]
+    licenses, wanted = zip(*dict.fromkeys(texts)) if texts else ((), ())
+    return spark.createDataFrame(pa.table({"license": pa.array(licenses, pa.string()),
+                                           "text": pa.array(wanted, pa.string())}))
 
 
 def scan_licenses(docs: DataFrame, known: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
