@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from ledgerlens.llm.columns import once
 
 SHINGLE_WORDS = 5
-FRACTION = 1 / 8
+FRACTION = 1 / 2  # so large that even texts of a dozen words nearly always have a hash there
 
 
 def shingle_hashes(text: Column, words: int = SHINGLE_WORDS) -> Column:
@@ -33,7 +33,8 @@ def scaled_sketch(text: Column, fraction: float = FRACTION, words: int = SHINGLE
     """Sorted distinct shingle hashes of ``text`` in the lowest ``fraction`` of the hash range.
 
     A text with none there keeps its smallest hash, so that every text has a
-    sketch.  Null counts as empty.  Equal texts have equal sketches.
+    sketch; only equal short texts have that hash in common.  With the default
+    fraction this happens to one in 2^n texts of n shingles.  Null counts as empty.  Equal texts have equal sketches.
     """
     highest = -2 ** 63 + int(fraction * 2 ** 64) - 1
 
