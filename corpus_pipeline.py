@@ -46,7 +46,7 @@ def mixed_to_weights(spark: SparkSession, docs: DataFrame, base_dir: str) -> Dat
     rates = jobs.mixing_rates(docs, jobs.labelled_domains(spark, base_dir))
     drawn = F.pmod(F.xxhash64(F.lit(7), "doc_id"), F.lit(1_000_000)) / 1_000_000
     # The fit meets its targets within a thousandth, so a rate of 1 may come out a little lower.
-    dropped = rates.where(drawn >= F.col("rate") + 0.02)
+    dropped = rates.where((F.col("rate") < 0.98) & (drawn >= F.col("rate")))
     return docs.join(dropped.select("doc_id"), "doc_id", "left_anti")
 
 

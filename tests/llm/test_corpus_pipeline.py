@@ -1,5 +1,7 @@
 """Stages of the corpus pipeline on small tables."""
 
+from pyspark.sql import functions as F
+
 import corpus_pipeline
 
 DOC_ROWS = "doc_id long, text string, lang string"
@@ -9,3 +11,13 @@ def test_unlabelled_texts_stay(spark):
     rows = [(1, "some words", None), (2, "日本", None), (3, "12 !", None), (4, None, None), (5, "", None)]
     kept = corpus_pipeline.known_language(spark, spark.createDataFrame(rows, DOC_ROWS), "")
     assert {r.doc_id for r in kept.collect()} == {1, 2}
+
+
+def test_thinned_documents_keep_their_rate(spark, monkeypatch):
+    docs = spark.range(40_000).select(F.col("id").alias("doc_id"))
+    rate = F.element_at(F.array(*map(F.lit, (0.0, 0.1, 0.985, 1.2))), (F.col("doc_id") % 4 + 1).cast("int"))
+    monkeypatch.setattr(corpus_pipeline.jobs, "labelled_domains", lambda *_: None)
+    monkeypatch.setattr(corpus_pipeline.jobs, "mixing_rates", lambda docs, _: docs.withColumn("rate", rate))
+    kept = corpus_pipeline.mixed_to_weights(spark, docs, "").groupBy(F.col("doc_id") % 4).count().collect()
+    counts = dict(map(tuple, kept))
+    assert 0 not in counts and 900 < counts[1] < 1_100 and counts[2] == counts[3] == 10_000
