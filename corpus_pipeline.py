@@ -18,14 +18,13 @@ from ledgerlens.tables import load_table, scratch_dir
 
 
 def known_language(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
-    """Documents with letters.  A missing ``lang`` becomes the predicted one.
+    """Documents with letters, ``lang`` being the predicted language.
 
     Where no document has a ``lang`` to learn from, it becomes ``und`` for all.
     """
     model = learn_languages(docs, jobs.tokenizer_file("piece_bpe_32k.model"))
     lettered = F.col("lang_pred") != UNKNOWN if model.languages else F.col("text").rlike(r"\p{L}")
-    predicted = predict_language(docs, model).where(lettered)
-    return predicted.withColumn("lang", F.coalesce("lang", "lang_pred")).select(docs.columns)
+    return predict_language(docs, model).where(lettered).withColumn("lang", F.col("lang_pred")).select(docs.columns)
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:

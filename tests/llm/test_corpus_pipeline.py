@@ -21,3 +21,12 @@ def test_thinned_documents_keep_their_rate(spark, monkeypatch):
     kept = corpus_pipeline.mixed_to_weights(spark, docs, "").groupBy(F.col("doc_id") % 4).count().collect()
     counts = dict(map(tuple, kept))
     assert 0 not in counts and 900 < counts[1] < 1_100 and counts[2] == counts[3] == 10_000
+
+
+def test_wrong_languages_are_corrected(spark):
+    words = {"en": "the thing with other words and", "de": "nicht eine schule und das wort"}
+    rows = [(n, f"{words[lang]} {n}", lang) for n, lang in enumerate(["en", "de"] * 100)]
+    rows += [(1_000, words["en"], "de"), (1_001, words["de"], None)]
+    kept = corpus_pipeline.known_language(spark, spark.createDataFrame(rows, DOC_ROWS), "")
+    got = {r.doc_id: r.lang for r in kept.collect()}
+    assert len(got) == len(rows) and got[1_000] == "en" and got[1_001] == "de"
