@@ -15,3 +15,14 @@ def once(value: Column, use: Callable[[Column], Column]) -> Column:
     functions that run per array element.
     """
     return F.element_at(F.transform(F.array(value), use), 1)
+
+
+def hash_sample(key: Column, wanted: int, rows: int) -> Column:
+    """True for about ``wanted`` of ``rows`` rows, chosen by a hash of ``key``: the same rows in every run.
+
+    The share is taken of the whole 64-bit range, so it never rounds to
+    nothing, however many rows there are.
+    """
+    if wanted >= rows:
+        return F.lit(True)
+    return F.xxhash64(key) < F.lit(-2 ** 63 + (wanted << 64) // rows)

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlens.llm.language import learn_languages, predict_language
@@ -17,6 +17,8 @@ from ledgerlens.llm.licenses import known_licenses, scan_licenses
 from ledgerlens.llm.mixing import fit_rates, learn_domains, rate_after, token_count
 from ledgerlens.llm.neighbours import nearest_neighbours
 from ledgerlens.llm.packing import document_pieces, pack_best_fit
+from ledgerlens.llm.quality import learn_quality, score_quality
+from ledgerlens.llm.resampling import importance_resample
 from ledgerlens.llm.sharding import interleave_shards
 from ledgerlens.llm.simhash import near_duplicate_groups
 from ledgerlens.llm.token_counts import count_tokens
@@ -24,6 +26,8 @@ from ledgerlens.tables import checkpoint_root, load_table
 
 SHARDS = 16
 CONTEXT_TOKENS = 1024
+#: Documents from this score on count as good.
+GOOD_SCORE = 0.3
 #: Share of all training tokens that each domain should have.
 DOMAIN_WEIGHTS = {"clean": 0.9, "low_quality": 0.05, "toxic": 0.05}
 
@@ -32,10 +36,15 @@ def tokenizer_file(name: str, tokenizers: str | None = None) -> str:
     return os.path.join(tokenizers or os.environ["TOKENIZER_DIR"], name)
 
 
+def is_held_out() -> Column:
+    """A fifth of all documents, chosen by id, that no model learns from."""
+    return F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0
+
+
 def document_languages(spark: SparkSession, base_dir: str, tokenizers: str | None = None) -> DataFrame:
     """Language of every document, learned from four fifths of the labelled ones; the rest is ``held_out``."""
     docs = load_table(spark, base_dir, "documents", ["doc_id", "text", "lang"])
-    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0
+    held_out = is_held_out()
     model = learn_languages(docs.where(~held_out), tokenizer_file("piece_bpe_32k.model", tokenizers))
     return predict_language(docs.select("doc_id", "text"), model).select(
         "doc_id", held_out.alias("held_out"), "lang_pred", "score")
@@ -119,3 +128,18 @@ def document_duplicates(spark: SparkSession, base_dir: str) -> DataFrame:
     """SimHash fingerprint and near-duplicate group of every document."""
     groups = near_duplicate_groups(load_table(spark, base_dir, "documents", ["doc_id", "text"]))
     return groups.select("doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
+
+
+def document_quality(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Quality score of every document, learned from four fifths of the labelled ones; the rest is ``held_out``."""
+    docs = load_table(spark, base_dir, "documents", ["doc_id", "text"])
+    labels = load_table(spark, base_dir, "labels", ["doc_id", "quality"])
+    scores = score_quality(docs, learn_quality(docs, labels.where(~is_held_out())))
+    return scores.select("doc_id", is_held_out().alias("held_out"), "score",
+                         (F.col("score") >= GOOD_SCORE).cast("int").alias("predicted"))
+
+
+def benchmark_like_documents(spark: SparkSession, base_dir: str) -> DataFrame:
+    """A tenth of the documents, drawn so that their words are distributed more like the benchmark's."""
+    return importance_resample(load_table(spark, base_dir, "documents", ["doc_id", "text"]),
+                               load_table(spark, base_dir, "benchmark", ["text"]))
