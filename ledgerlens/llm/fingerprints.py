@@ -29,6 +29,16 @@ def shingle_hashes(text: Column, words: int = SHINGLE_WORDS) -> Column:
     return once(F.split(F.trim(F.regexp_replace(F.lower(F.coalesce(text, F.lit(""))), r"\s+", " ")), " "), hashes)
 
 
+def _kept(hashes: Column, fraction: float) -> Column:
+    highest = -2 ** 63 + int(fraction * 2 ** 64) - 1
+
+    def lowest(found: Column) -> Column:
+        low = F.filter(found, lambda h: h <= F.lit(highest))
+        return F.when(F.size(low) > 0, F.array_sort(F.array_distinct(low))).otherwise(F.array(F.array_min(found)))
+
+    return once(hashes, lowest)
+
+
 def scaled_sketch(text: Column, fraction: float = FRACTION, words: int = SHINGLE_WORDS) -> Column:
     """Sorted distinct shingle hashes of ``text`` in the lowest ``fraction`` of the hash range.
 
@@ -36,18 +46,12 @@ def scaled_sketch(text: Column, fraction: float = FRACTION, words: int = SHINGLE
     sketch; only equal short texts have that hash in common.  With the default
     fraction this happens to one in 2^n texts of n shingles.  Null counts as empty.  Equal texts have equal sketches.
     """
-    highest = -2 ** 63 + int(fraction * 2 ** 64) - 1
-
-    def kept(hashes: Column) -> Column:
-        low = F.filter(hashes, lambda h: h <= F.lit(highest))
-        return F.when(F.size(low) > 0, F.array_sort(F.array_distinct(low))).otherwise(F.array(F.array_min(hashes)))
-
-    return once(shingle_hashes(text, words), kept)
+    return _kept(shingle_hashes(text, words), fraction)
 
 
-def merged(left: Column, right: Column) -> Column:
-    """Sketch of two documents together."""
-    return F.array_sort(F.array_union(left, right))
+def merged(left: Column, right: Column, fraction: float = FRACTION) -> Column:
+    """Sketch of two documents together: the one that all their shingles would have, given sketches of ``fraction``."""
+    return _kept(F.array_union(left, right), fraction)
 
 
 def contained(left: Column, right: Column) -> Column:

@@ -22,7 +22,8 @@ from ledgerlens.llm.resampling import importance_resample
 from ledgerlens.llm.sharding import interleave_shards
 from ledgerlens.llm.simhash import near_duplicate_groups
 from ledgerlens.llm.token_counts import count_tokens
-from ledgerlens.tables import checkpoint_root, load_table
+from ledgerlens.sinks import write_table
+from ledgerlens.tables import checkpoint_root, load_table, scratch_dir
 
 SHARDS = 16
 CONTEXT_TOKENS = 1024
@@ -112,16 +113,25 @@ def document_mixing_rates(spark: SparkSession, base_dir: str) -> DataFrame:
     return mixing_rates(docs, labelled_domains(spark, base_dir))
 
 
-def packed_documents(docs: DataFrame, tokenizers: str | None = None) -> DataFrame:
-    """Pieces of ``docs`` packed into sequences of 4096 tokens, each piece with the checksum of its ids."""
+def packed_documents(docs: DataFrame, tokenizers: str | None = None, with_ids: bool = True) -> DataFrame:
+    """Pieces of ``docs`` packed into sequences of 4096 tokens, each piece with the checksum of its ids.
+
+    ``with_ids`` adds ``ids``, the tokens themselves (little-endian unsigned
+    32-bit): a sequence is its pieces' ids by ``offset``.  They are stored
+    once and only their sizes are sorted and packed.
+    """
     pieces = document_pieces(docs, tokenizer_file("word_bpe_49k.json", tokenizers))
-    return pack_best_fit(pieces.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32")),
-                         tie_break=("doc_id", "piece"))
+    columns = ["doc_id", "piece", "start", "length"]
+    if not with_ids:
+        return pack_best_fit(pieces.select(*columns, F.crc32("ids").alias("ids_crc32")), tie_break=("doc_id", "piece"))
+    stored = write_table(pieces.withColumn("_row", F.monotonically_increasing_id()), scratch_dir(docs.sparkSession, "pieces"))
+    packed = pack_best_fit(stored.select(*columns, F.crc32("ids").alias("ids_crc32"), "_row"), tie_break=("doc_id", "piece"))
+    return packed.join(stored.select("_row", "ids"), "_row").drop("_row")
 
 
 def document_packing(spark: SparkSession, base_dir: str, tokenizers: str | None = None) -> DataFrame:
     """All documents packed into as few sequences of 4096 tokens as best fit finds."""
-    return packed_documents(load_table(spark, base_dir, "documents", ["doc_id", "text"]), tokenizers)
+    return packed_documents(load_table(spark, base_dir, "documents", ["doc_id", "text"]), tokenizers, with_ids=False)
 
 
 def document_duplicates(spark: SparkSession, base_dir: str) -> DataFrame:

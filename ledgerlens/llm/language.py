@@ -21,6 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ledgerlens.llm.columns import hash_sample
 from ledgerlens.llm.encoding import batches_of_bytes
 
 UNKNOWN = "und"
@@ -29,6 +30,8 @@ _WORD = re.compile(r"[^\W\d_]+")
 _START = "▁"  # how the vocabulary marks the start of a word
 #: Longer words are scored in parts; texts are read in slices of about this many characters.
 _LONGEST_WORD, _SLICE = 40, 1_000_000
+#: No piece is less likely: even the longest word of unseen pieces then stays within floating-point range.
+_LEAST_CHANCE = 1e-8
 #: Words looked up again are scored once per task, up to this many.
 _REMEMBERED_WORDS = 500_000
 
@@ -151,9 +154,7 @@ def learn_languages(labelled: DataFrame, model_path: str, text: str = "text", la
     at = {name: n for n, name in enumerate(languages)}
     chosen = F.lit(False)
     for name in languages:
-        share = min(1.0, sample / len(languages) / sizes[name])
-        place = F.pmod(F.xxhash64(F.lit(0), F.col(key)), F.lit(1_000_000))
-        chosen = chosen | ((F.col(lang) == name) & (place < int(share * 1_000_000)))
+        chosen = chosen | ((F.col(lang) == name) & hash_sample(F.col(key), -(-sample // len(languages)), sizes[name]))
 
     def counted(batches):
         for batch in batches:
@@ -184,7 +185,7 @@ def learn_languages(labelled: DataFrame, model_path: str, text: str = "text", la
                 .groupBy("piece", "language").agg(F.sum("n").alias("n")).toPandas())
         counts = np.full_like(model.weights, 0.01)  # unseen pieces stay possible
         counts[sums.piece, sums.language] += sums.n
-        model = PieceLanguages(pieces, languages, counts / counts.sum(axis=0), model.priors)
+        model = PieceLanguages(pieces, languages, np.maximum(counts / counts.sum(axis=0), _LEAST_CHANCE), model.priors)
     words.unpersist()
     return model
 
@@ -211,15 +212,16 @@ class _WordScores(dict):
         return running[ends[1:]] - running[ends[:-1]]
 
 
-def predict_language(docs: DataFrame, model: PieceLanguages, text: str = "text") -> DataFrame:
-    """``docs`` plus ``lang_pred`` and ``score``: the likeliest language of every row and its probability.
+def predict_language(docs: DataFrame, model: PieceLanguages, text: str = "text", name: str = "lang_pred",
+                     score: str = "score") -> DataFrame:
+    """``docs`` plus ``name`` and ``score``: the likeliest language of every row and its probability.
 
     Whole texts are scored.  A text that is null or has no letters, or any
     text under a model without languages, gives ``und`` with score 0.  Equal
     probabilities go to the language first in alphabetical order.  Input
     columns named like the two new ones are replaced.
     """
-    docs = docs.drop("lang_pred", "score")
+    docs = docs.drop(name, score)
     column = docs.columns.index(text)
 
     def predicted(batches):
@@ -235,7 +237,7 @@ def predict_language(docs: DataFrame, model: PieceLanguages, text: str = "text")
                     scores.append(float(1 / np.exp(chances - chances[best]).sum()) if lettered else 0.0)
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(names, pa.string()),
                                               pa.array(scores, pa.float64())],
-                                             [*batch.schema.names, "lang_pred", "score"])
+                                             [*batch.schema.names, name, score])
 
     schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in docs.schema)
-    return docs.mapInArrow(predicted, f"{schema}, lang_pred string, score double")
+    return docs.mapInArrow(predicted, f"{schema}, `{name}` string, `{score}` double")

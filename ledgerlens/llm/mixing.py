@@ -15,13 +15,15 @@ from dataclasses import dataclass
 import numpy as np
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import HashingTF
+from pyspark.ml.feature import HashingTF, UnivariateFeatureSelector
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-#: Words are hashed into this many features.
-FEATURES = 1 << 16
+from ledgerlens.llm.columns import hash_sample
+
+#: Words are hashed into this many features; the classifier weighs only those that tell domains apart best.
+FEATURES, TELLING = 1 << 16, 2_000
 
 
 def words_and_signs(text: Column) -> Column:
@@ -60,8 +62,7 @@ def learn_domains(docs: DataFrame, labelled: DataFrame, domain: str = "domain",
     not used.  The penalty keeps only words that clearly tell domains apart.
     """
     usable = labelled.where(F.col(key).isNotNull() & F.col(domain).isNotNull())
-    share = min(1.0, sample / max(usable.count(), 1))
-    chosen = usable.where(F.pmod(F.xxhash64(key), F.lit(1_000_000)) < int(share * 1_000_000))
+    chosen = usable.where(hash_sample(F.col(key), sample, usable.count()))
     chosen = chosen.select(key, F.col(domain).alias("_domain")).limit(2 * sample)
     texts = docs.select(key, text).join(F.broadcast(chosen), key)
     texts = texts.select("_domain", words_and_signs(F.col(text)).alias("_words"))
@@ -72,7 +73,9 @@ def learn_domains(docs: DataFrame, labelled: DataFrame, domain: str = "domain",
     numbered = texts.withColumn("_label", (F.array_position(F.array(*map(F.lit, domains)), F.col("_domain")) - 1)
                                 .cast("double"))
     model = Pipeline(stages=[
-        HashingTF(inputCol="_words", outputCol="_features", numFeatures=FEATURES, binary=True),
+        HashingTF(inputCol="_words", outputCol="_all", numFeatures=FEATURES, binary=True),
+        UnivariateFeatureSelector(featuresCol="_all", outputCol="_features", labelCol="_label").setFeatureType(
+            "categorical").setLabelType("categorical").setSelectionThreshold(TELLING),
         LogisticRegression(featuresCol="_features", labelCol="_label", probabilityCol="_probability",
                            rawPredictionCol="_raw", predictionCol="_prediction", family="multinomial",
                            regParam=0.0005, elasticNetParam=1.0, standardization=False, maxIter=40)]).fit(numbered)

@@ -18,6 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ledgerlens.llm.columns import hash_sample
 from ledgerlens.llm.components import connected_components
 from ledgerlens.tables import checkpoint_root
 
@@ -131,8 +132,7 @@ def close_pairs(prints: DataFrame, distance: int = DISTANCE, sample: int = 5_000
     found does not depend on it.
     """
     rows = prints.count()
-    share = int(min(1.0, sample / max(rows, 1)) * 1_000_000)
-    chosen = prints.where(F.pmod(F.xxhash64("fingerprint"), F.lit(1_000_000)) < share).toPandas().fingerprint
+    chosen = prints.where(hash_sample(F.col("fingerprint"), sample, rows)).toPandas().fingerprint
     if len(chosen) == 0:
         chosen = prints.limit(1).toPandas().fingerprint
     masks = probe_masks(chosen.to_numpy(np.int64).view(np.uint64), rows, distance) if len(chosen) else [(1, 0)]
