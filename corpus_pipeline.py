@@ -23,8 +23,9 @@ def known_language(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataF
     Where no document has a ``lang`` to learn from, it becomes ``und`` for all.
     """
     model = learn_languages(docs, jobs.tokenizer_file("piece_bpe_32k.model"))
-    lettered = F.col("lang_pred") != UNKNOWN if model.languages else F.col("text").rlike(r"\p{L}")
-    return predict_language(docs, model).where(lettered).withColumn("lang", F.col("lang_pred")).select(docs.columns)
+    lettered = F.col("_predicted") != UNKNOWN if model.languages else F.col("text").rlike(r"\p{L}")
+    named = predict_language(docs, model, name="_predicted", score="_likely").where(lettered)
+    return named.withColumn("lang", F.col("_predicted")).select(docs.columns)
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
@@ -50,7 +51,7 @@ def mixed_to_weights(spark: SparkSession, docs: DataFrame, base_dir: str) -> Dat
 
 
 def packed(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
-    """Every document's tokens, packed into sequences of 4096."""
+    """Every document's token ids, packed into sequences of 4096."""
     return jobs.packed_documents(docs)
 
 
