@@ -3,6 +3,7 @@
     python -m ledgerlens typed-dashboard --tables DIR --out DIR
     python -m ledgerlens statement-dashboard --tables DIR --out DIR
     python -m ledgerlens report --tables DIR --name monthly_series --source feed
+    python -m ledgerlens page --published DIR
     python -m ledgerlens feed-stream --landing DIR --out DIR --checkpoint DIR [--format text]
 
 The Spark session comes from the environment (``spark-submit`` or the
@@ -18,6 +19,7 @@ from pyspark.sql import SparkSession
 
 from ledgerlens.operators import reports
 from ledgerlens.plans import dashboard, ledger, typed, wire
+from ledgerlens.plans.pages import published_pages
 from ledgerlens.sources.wire import stream_feed_lines
 from ledgerlens.streaming import jobs
 from ledgerlens.streaming.master_stream import feed_master_stream
@@ -43,6 +45,9 @@ def build_parser() -> argparse.ArgumentParser:
     report.add_argument("--name", choices=sorted(REPORTS), required=True)
     report.add_argument("--source", choices=sorted(MASTERS), default="typed")
     report.add_argument("--rows", type=int, default=50, help="rows to print")
+    page = sub.add_parser("page", help="print the finished dashboard page of a published folder")
+    page.add_argument("--published", required=True, help="output folder of a dashboard job, or a folder of run=<id> folders")
+    page.add_argument("--rows", type=int, default=100, help="rows to print")
     stream = sub.add_parser("feed-stream", help="run the live dashboard over a landing folder of feed lines")
     stream.add_argument("--landing", required=True)
     stream.add_argument("--out", required=True)
@@ -67,6 +72,8 @@ def main(argv: list[str] | None = None, spark: SparkSession | None = None) -> in
         if "position" in result.columns:
             result = result.orderBy("position")
         result.show(args.rows, truncate=False)
+    elif args.command == "page":
+        published_pages(spark, args.published).orderBy("run_id", "section", "position").show(args.rows, truncate=False)
     elif args.command == "feed-stream":
         if args.rocksdb:
             jobs.use_rocksdb_state(spark)

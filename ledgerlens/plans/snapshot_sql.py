@@ -109,3 +109,55 @@ FROM (SELECT run_id, line_no, {_int('hour', 'INTEGER')} AS hour, {_int('txn_coun
              TRY_CAST({_field('total_amount')} AS DOUBLE) AS total_amount
       FROM ({SNAPSHOT_FIELDS}) WHERE report = 'hour')
 """
+
+
+def pages_of(lines: str) -> str:
+    """Finished pages of published lines that hold one batch per run."""
+    def over(sql: str) -> str:
+        return f"(WITH report_files AS ({lines}) {sql})"
+
+    cards = ", ".join(f"{{'at': {n}, 'label': '{c}', 'text': {c}_card}}" for n, c in enumerate(
+        ["total", "max", "min", "avg", "count", "hour", "type"], 1))
+    return f"""
+SELECT p.run_id, b.batch_id, section, CAST(position AS INTEGER) AS position, label, text, total_amount, txn_count, avg_amount
+FROM (
+  SELECT run_id, 'card' AS section, c.at AS position, c.label AS label, c.text AS text,
+         CAST(NULL AS DOUBLE) AS total_amount, CAST(NULL AS BIGINT) AS txn_count, CAST(NULL AS DOUBLE) AS avg_amount
+  FROM (SELECT run_id, unnest([{cards}]) AS c FROM {over(KPI_CARDS_SQL)})
+  UNION ALL
+  SELECT run_id, 'month', position, month, NULL, total_amount, txn_count, avg_amount FROM {over(SNAPSHOT_MONTHLY_SERIES_SQL)}
+  UNION ALL
+  SELECT run_id, 'institution', position, institution, total_label, total_amount, NULL, NULL FROM {over(RANKING_LABELS_SQL)}) p
+JOIN (SELECT run_id, MAX(batch_id) AS batch_id FROM ({lines}) WHERE report = 'kpis' AND committed AND line_no >= 1
+      GROUP BY run_id) b USING (run_id)
+"""
+
+
+_EACH_BATCH = """
+SELECT run_id, report, batch_id, snapshot_id FROM (
+  SELECT *, ROW_NUMBER() OVER (PARTITION BY run_id, batch_id, report ORDER BY written_at DESC, snapshot_id DESC) AS rn
+  FROM (SELECT DISTINCT run_id, report, batch_id, snapshot_id, written_at FROM report_files WHERE committed))
+WHERE rn = 1
+"""
+
+PUBLISHED_REPORT_AUDIT_SQL = f"""
+WITH kept AS ({_EACH_BATCH}),
+fields AS (SELECT c.run_id, c.batch_id, c.report, d.line_no, {CSV_FIELDS_OF.format(c='h.line')} AS header,
+                  {CSV_FIELDS_OF.format(c='d.line')} AS fields
+           FROM kept c JOIN report_files h ON h.snapshot_id = c.snapshot_id AND h.line_no = 0
+           JOIN report_files d ON d.snapshot_id = c.snapshot_id AND d.line_no >= 1),
+numbers AS (SELECT run_id, batch_id, report, line_no, {_int('txn_count', 'BIGINT')} AS n,
+                   TRY_CAST({_field('total_amount')} AS DOUBLE) AS total FROM fields),
+sums AS (SELECT k.run_id, k.batch_id, k.report, COALESCE(SUM(n), 0) AS n, COALESCE(SUM(total), 0) AS total,
+                ARG_MIN({{'n': n, 'total': total}}, line_no) AS first
+         FROM kept k LEFT JOIN numbers USING (run_id, batch_id, report) GROUP BY 1, 2, 3),
+batches AS (SELECT run_id, batch_id,
+                   MAX(first.n) FILTER (report = 'kpis') AS txn_count, MAX(first.total) FILTER (report = 'kpis') AS total_amount,
+                   CAST(MAX(n) FILTER (report = 'month') AS BIGINT) AS month_count, MAX(total) FILTER (report = 'month') AS month_total,
+                   CAST(MAX(n) FILTER (report = 'hour') AS BIGINT) AS hour_count, MAX(total) FILTER (report = 'hour') AS hour_total,
+                   MAX(total) FILTER (report = 'institution') AS institution_total
+            FROM sums GROUP BY 1, 2)
+SELECT *, COALESCE(month_count = txn_count AND ABS(month_total - total_amount) < 0.005 AND hour_count <= txn_count, FALSE) AS agrees,
+       COALESCE(txn_count < LAG(txn_count) OVER (PARTITION BY run_id ORDER BY batch_id), FALSE) AS count_fell
+FROM batches
+"""

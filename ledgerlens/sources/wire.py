@@ -24,11 +24,11 @@ def split_feed_lines(feed: DataFrame, keep: tuple[str, ...] = ("seq",)) -> DataF
 
 def stream_feed_lines(spark: SparkSession, path: str, fmt: str = "text",
                       max_files_per_trigger: int | None = None, max_file_age: str = NO_AGE_LIMIT,
-                      **options: str) -> DataFrame:
+                      schema: str = "value string", **options: str) -> DataFrame:
     """An unbounded stream of feed lines as one ``value`` text column.
 
     ``fmt`` is ``text`` (one line per row of files landing in ``path``),
-    ``parquet`` (files with a ``value`` column) or ``socket`` (``host`` and
+    ``parquet`` (files with a ``value`` column, and others if ``schema`` names them) or ``socket`` (``host`` and
     ``port`` options; it cannot replay after a restart, so prefer files).
     Files of any age count, however late they land.  The source remembers the
     names of all files it has read; where old files never arrive late, a
@@ -43,7 +43,7 @@ def stream_feed_lines(spark: SparkSession, path: str, fmt: str = "text",
     if fmt == "text":
         return reader.text(path)
     if fmt == "parquet":
-        return reader.schema("value string").parquet(path).select("value")
+        return reader.schema(schema).parquet(path)
     if fmt == "socket":
         return reader.format("socket").load()
     raise ValueError(f"unsupported feed format: {fmt}")
