@@ -16,9 +16,9 @@ CSV_OPTIONS = {
     "ignoreTrailingWhiteSpace": "false",
 }
 
-# Options that make Spark's CSV reader return every line whole, as one field: a separator and a quote that no text
-# holds.  The reader still skips each file's header line.
-WHOLE_LINES = {"sep": "\u0001", "quote": "\u0000", "escape": "\u0000", "header": "true",
+# Options that make Spark's CSV reader return every line whole, as one field: a separator and a quote that Unicode
+# reserves as never being characters.  The reader still skips each file's header line, and lines of blanks only.
+WHOLE_LINES = {"sep": "\ufdd0", "quote": "\ufdd1", "escape": "\ufdd1", "header": "true",
                "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
 
 # The inside of a quoted field, doubled quotes included.  Nothing in it is tried twice, so a field of any length is read.

@@ -7,11 +7,13 @@ from pyspark.sql import functions as F
 
 from ledgerlens.operators.ordering import report_position, with_position
 from ledgerlens.operators.reports import kpi_summary
-from ledgerlens.schemas import TOTAL
+from ledgerlens.schemas import AMOUNT, TOTAL
 
 PERCENTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
 #: Percentiles may be off by one part in this many of a group's rows.
 PERCENTILE_ACCURACY = 10_000
+#: Up to here a double tells all cents apart.
+LARGEST_EXACT = 90_000_000_000_000
 
 
 def rank_movement(valid: DataFrame) -> DataFrame:
@@ -58,13 +60,25 @@ def kpi_choices(master: DataFrame) -> DataFrame:
 
 
 def ticket_percentiles(valid: DataFrame) -> DataFrame:
-    """Median and high amounts per month and non-null type, each one of the group's own amounts."""
+    """Median and high amounts per month and non-null type, each one of the group's own amounts.
+
+    Percentiles are found in floating point, which holds every cent up to 90
+    trillion.  Groups with larger amounts are read once more, for the amount
+    behind the number found.
+    """
+    typed = valid.where(F.col("txn_type").isNotNull()).select("month", "txn_type", "amount")
     shares = F.array(*map(F.lit, PERCENTILES.values()))
-    found = valid.where(F.col("txn_type").isNotNull()).groupBy("month", "txn_type").agg(
-        F.count(F.lit(1)).alias("row_count"),
-        F.percentile_approx("amount", shares, F.lit(PERCENTILE_ACCURACY)).alias("_found"))
-    return found.select("month", "txn_type", "row_count",
-                        *[F.get("_found", F.lit(n)).alias(name) for n, name in enumerate(PERCENTILES)])
+    value = F.col("amount").cast("double")
+    found = typed.groupBy("month", "txn_type").agg(
+        F.count(F.lit(1)).alias("row_count"), F.max(F.abs("amount")).alias("_largest"),
+        F.percentile_approx(value, shares, F.lit(PERCENTILE_ACCURACY)).alias("_found"))
+    exact = F.col("_largest") <= LARGEST_EXACT
+    names = {name: F.get("_found", F.lit(n)) for n, name in enumerate(PERCENTILES)}
+    plain = found.where(exact).select("month", "txn_type", "row_count", *[c.cast(AMOUNT).alias(n) for n, c in names.items()])
+    keys = ["month", "txn_type"]
+    huge = typed.join(found.where(~exact), keys).groupBy(*keys, "row_count").agg(
+        *[F.max(F.when(value <= c, F.col("amount"))).alias(n) for n, c in names.items()])
+    return plain.unionByName(huge)
 
 
 def reconcile(feed: DataFrame, statements: DataFrame) -> DataFrame:

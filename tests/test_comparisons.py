@@ -4,7 +4,7 @@ import bisect
 from collections import defaultdict
 from decimal import Decimal
 
-from ledgerlens.operators.comparisons import PERCENTILES, rank_movement
+from ledgerlens.operators.comparisons import PERCENTILES, rank_movement, ticket_percentiles as ticket_percentiles_of
 from ledgerlens.plans.inputs import typed_valid
 from ledgerlens.plans.typed import ticket_percentiles
 from tests.conftest import data_dir
@@ -34,3 +34,11 @@ def test_movement_counts_only_the_month_before(spark):
     assert got == [("2024-12", 1, "B", None, None, None), ("2024-12", 2, "A", None, None, None),
                    ("2025-01", 1, "A", 2, 1, Decimal(2)), ("2025-01", 2, "B", 1, -1, Decimal(-2)),
                    ("2025-03", 1, "A", None, None, None)]
+
+
+def test_percentiles_of_the_largest_amounts_keep_their_cents(spark):
+    largest = [Decimal("9999999999999999.99"), Decimal("90071992547409.93"), Decimal("-9999999999999999.99")]
+    rows = [("2024-01", str(n), amount) for n, amount in enumerate(largest)] + [("2024-01", "x", a) for a in largest]
+    table = spark.createDataFrame(rows, "month string, txn_type string, amount decimal(18,2)")
+    got = {r.txn_type: (r.row_count, r.p50, r.p99) for r in ticket_percentiles_of(table).collect()}
+    assert got == {str(n): (1, a, a) for n, a in enumerate(largest)} | {"x": (3, largest[1], largest[0])}

@@ -4,6 +4,7 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
+from ledgerlens.sources.ledger import ledger_records, read_ledger_files
 from ledgerlens.sources.transaction_store import load_source, store_overview, stored_transactions
 from ledgerlens.sources.wire import stream_feed_lines
 from ledgerlens.streaming.activity import hourly_activity
@@ -66,3 +67,14 @@ def test_hours_follow_utc_in_any_session_time_zone(spark):
             assert {tuple(r) for r in got} == {(hour, 3, 1, "20.00"), (hour + 3600, 1, 1, "0.00")}
     finally:
         spark.conf.set("spark.sql.session.timeZone", zone)
+
+
+def test_statement_files_keep_control_characters(spark, scratch):
+    # Made up for the test: deliberately damaged fields.
+    lines = ["id,valor,data,hora,instituicao,tipo", "1,\"1,00\",05/01/2024,09:00,Ban\x01co,PIX", "\x002,2,05/01/2024,09:00,A,TED"]
+    with open(f"{scratch}/one.csv", "w", encoding="utf-8") as file:
+        file.write("\n".join(lines) + "\n")
+    got = {(r.txn_id, r.institution, r.txn_type) for r in read_ledger_files(spark, scratch).collect()}
+    table = spark.createDataFrame([(1, n, line) for n, line in enumerate(lines)], "file_id long, line_no int, line string")
+    assert got == {(r.txn_id, r.institution, r.txn_type) for r in ledger_records(table).collect()}
+    assert ("1", "Ban\x01co", "PIX") in got
