@@ -19,13 +19,14 @@ from ledgerlens.schemas import MASTER_KEYS, TOTAL
 TXN_COLUMNS = ["txn_id", "amount", "month", "hour", "institution", "txn_type"]
 
 
-def master_aggregate(valid: DataFrame) -> DataFrame:
+def master_aggregate(valid: DataFrame, within: tuple[str, ...] = ()) -> DataFrame:
     """Per-group exact total, count of non-null ids, largest and smallest amount.
 
     A null key is a group of its own, '' an ordinary value, and keys compare
-    exactly (case, blanks and Unicode form make different groups).
+    exactly (case, blanks and Unicode form make different groups).  Columns
+    named in ``within`` split the groups further.
     """
-    return valid.groupBy(*MASTER_KEYS).agg(
+    return valid.groupBy(*within, *MASTER_KEYS).agg(
         F.sum("amount").alias("total_amount"),
         F.count("txn_id").alias("txn_count"),
         F.max("amount").alias("max_amount"),

@@ -1,4 +1,4 @@
-"""Incremental load: merge newly landed statement files into a stored master."""
+"""Incremental load: add newly landed statement files to a stored master."""
 
 from __future__ import annotations
 
@@ -11,17 +11,24 @@ from ledgerlens.sources import master_table
 from ledgerlens.tables import load_table, scratch_dir
 
 
-def merge_landed_files(spark: SparkSession, base_dir: str, table_dir: str, since=None, until=None) -> int | None:
-    """Merge statement files modified in ``[since, until)`` into the master table."""
-    files = load_table(spark, base_dir, "ledger_lines", ["file_id", "modified_at"])
+def merge_landed_files(spark: SparkSession, base_dir: str, table_dir: str, since=None, until=None) -> None:
+    """Add the statement files modified in ``[since, until)`` to the master table.
+
+    Files that the table already holds change nothing, so windows may overlap.
+    """
     typed = ledger_typed(spark, base_dir, keep=("modified_at",))
-    window = F.lit(True)
     if since is not None:
-        window = window & (F.col("modified_at") >= F.lit(since))
+        typed = typed.where(F.col("modified_at") >= F.lit(since))
     if until is not None:
-        window = window & (F.col("modified_at") < F.lit(until))
-    return master_table.merge_files(spark, table_dir, files.where(window).select("file_id"),
-                                    keep_valid(typed.where(window)))
+        typed = typed.where(F.col("modified_at") < F.lit(until))
+    master_table.add_transactions(keep_valid(typed), table_dir, F.format_string("statement-file/%d", "file_id"))
+
+
+def landing_times(spark: SparkSession, base_dir: str, loads: int) -> list:
+    """Modification times that divide the statement files into about ``loads`` equal loads."""
+    files = load_table(spark, base_dir, "ledger_lines", ["modified_at"])
+    shares = [i / loads for i in range(1, loads)]
+    return files.agg(F.percentile_approx("modified_at", shares).alias("times")).first().times or []
 
 
 def incremental_master(spark: SparkSession, base_dir: str, table_dir: str | None = None) -> DataFrame:
@@ -32,9 +39,9 @@ def incremental_master(spark: SparkSession, base_dir: str, table_dir: str | None
     merge of the same files changes nothing.
     """
     table = table_dir or scratch_dir(spark, "master-table")
-    files = load_table(spark, base_dir, "ledger_lines", ["modified_at"])
-    cutoff = files.agg(F.percentile_approx("modified_at", 0.5).alias("c")).first()["c"]
+    cutoff = next(iter(landing_times(spark, base_dir, 2)), None)
     merge_landed_files(spark, base_dir, table, until=cutoff)
+    master_table.fold_changes(spark, table)
     merge_landed_files(spark, base_dir, table, since=cutoff)
     merge_landed_files(spark, base_dir, table, since=cutoff)
     return master_table.read_master(spark, table)
