@@ -11,6 +11,7 @@ from ledgerlens.functions.hours import hour_of
 from ledgerlens.operators import reports
 from ledgerlens.operators.master import master_aggregate, single_transactions
 from ledgerlens.operators.quality import arrival_lag
+from ledgerlens.operators.silences import longest_silences
 from ledgerlens.operators.validate import keep_rejected
 from ledgerlens.plans.inputs import feed_typed, feed_valid
 from ledgerlens.sources.wire import split_feed_lines
@@ -84,3 +85,9 @@ def quarantine_feed_lines(spark, base_dir):
 def feed_arrival_lag(spark, base_dir):
     """Per arrival month: valid lines, how many book into earlier or later months, longest lag."""
     return arrival_lag(feed_valid(spark, base_dir, keep=("received_at",)))
+
+
+def feed_silences(spark, base_dir):
+    """Per institution: its lines, valid or not, and the longest time it sent none."""
+    feed = load_table(spark, base_dir, "wire_feed", ["value", "received_at"])
+    return longest_silences(split_feed_lines(feed, keep=("received_at",)).select("institution", "received_at"))

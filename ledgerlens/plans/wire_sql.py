@@ -1,7 +1,7 @@
 """Reference SQL (DuckDB) for the queries over ``wire_feed``."""
 
 from ledgerlens.plans.sql_fragments import (
-    AMOUNT_OF, DATE_OF, FEED_FIELDS, FEED_TYPED, HOUR_OF, MONTH_OF, feed_typed, hourly_series_of,
+    AMOUNT_OF, DATE_OF, FEED_FIELDS, FEED_TYPED, HOUR_OF, MONTH_OF, feed_fields, feed_typed, hourly_series_of,
     institution_ranking_of, kpi_of, master_of, monthly_series_of, rejected_of, valid_of,
 )
 
@@ -46,3 +46,17 @@ FROM (SELECT strftime(received_at AT TIME ZONE 'UTC', '%Y-%m') AS arrival_month,
       FROM ({valid_of(feed_typed('received_at'))}))
 GROUP BY arrival_month
 """
+
+FEED_SILENCES_SQL = f"""
+WITH lines AS (SELECT institution, received_at FROM ({feed_fields('received_at')}) WHERE institution IS NOT NULL),
+gaps AS (
+  SELECT institution, received_at AS start, MAX(received_at) OVER (PARTITION BY institution) AS last,
+         COUNT(*) OVER (PARTITION BY institution) AS line_count,
+         LEAD(received_at, 1, (SELECT MAX(received_at) FROM wire_feed))
+           OVER (PARTITION BY institution ORDER BY received_at) AS until
+  FROM lines)
+SELECT institution, line_count, CAST(start AS TIMESTAMP) AS silence_start, CAST(until AS TIMESTAMP) AS silence_end,
+       CAST((epoch_us(until) - epoch_us(start)) // 1000000 AS BIGINT) AS silence_seconds, last < until AS ongoing
+FROM gaps
+QUALIFY ROW_NUMBER() OVER (PARTITION BY institution ORDER BY epoch_us(until) - epoch_us(start) DESC, start) = 1
+"""
