@@ -47,6 +47,17 @@ def test_page_never_mixes_batches(spark, scratch):
     assert rows[0][3] == "R$ 99.00" and {r[0] for r in rows} == {"card"}
 
 
+def test_reports_of_older_batches_are_not_read(spark, scratch):
+    for run, batches in {"run=1": (1, 2, 10), "run=2": (7,)}.items():
+        for batch in batches:
+            publish(spark, f"{scratch}/{run}", batch, "a1", {"kpis": OLD_KPIS}, "2025-01-01T00:00:00Z")
+    lines = newest_batch_lines(spark, scratch)
+    assert {tuple(r) for r in lines.select("run_id", "batch_id").collect()} == {(1, 10), (2, 7)}
+    assert all("/run=1/batch=10/" in path or "/run=2/batch=7/" in path for path in lines.inputFiles())
+    # The folder of one job, whatever its name.
+    assert {tuple(r) for r in newest_batch_lines(spark, f"{scratch}/run=1").select("run_id", "batch_id").collect()} == {(1, 10)}
+
+
 def test_no_page_without_figures(spark, scratch):
     assert newest_batch_lines(spark, scratch).count() == 0
     publish(spark, scratch, 1, "a1", {"kpis": OLD_KPIS.split("\n")[0], "month": "month\n2024-01\n"}, "2025-01-01T00:00:00Z")
